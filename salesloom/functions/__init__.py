@@ -2,15 +2,19 @@
 so they run inside whole-stage code generation."""
 
 from salesloom.functions.amounts import (
-    is_plain_number, local_amount, number_or_null, to_usd, quantity_number, whole,
+    is_plain_number, is_plain_number_sql, number_or_null, number_or_null_sql, quantity_number,
+    quantity_number_sql, to_usd, to_usd_sql,
+)
+from salesloom.functions.dates import (
+    is_valid_order_date, is_valid_order_date_sql, order_day, order_day_sql, quarter_label,
 )
-from salesloom.functions.dates import order_day, is_valid_order_date, quarter_label
 from salesloom.functions.text import (
     is_blank, model_part, model_part_count, normalized_name, status_is,
 )
 
 __all__ = [
-    "is_plain_number", "local_amount", "number_or_null", "to_usd", "quantity_number", "whole",
-    "order_day", "is_valid_order_date", "quarter_label",
+    "is_plain_number", "is_plain_number_sql", "number_or_null", "number_or_null_sql",
+    "quantity_number", "quantity_number_sql", "to_usd", "to_usd_sql",
+    "is_valid_order_date", "is_valid_order_date_sql", "order_day", "order_day_sql", "quarter_label",
     "is_blank", "model_part", "model_part_count", "normalized_name", "status_is",
 ]

@@ -7,24 +7,30 @@ from pyspark.sql import functions as F
 
 # (shape of the text, Spark datetime pattern) for each accepted form.
 DATE_FORMS = [
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
-    (r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$", "dd-MM-yyyy"),
-    (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "dd/MM/yyyy"),
+    ("^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
+    ("^[0-9]{2}-[0-9]{2}-[0-9]{4}$", "dd-MM-yyyy"),
+    ("^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "dd/MM/yyyy"),
 ]
 
 
-def order_day(c: Column) -> Column:
-    """The order date text as a DateType, NULL when it is not a real date."""
-    expr = None
-    for shape, pattern in DATE_FORMS:
-        parsed = F.when(c.rlike(shape), F.try_to_date(c, pattern))
-        expr = parsed if expr is None else F.coalesce(expr, parsed)
-    return expr
+def order_day_sql(c: str) -> str:
+    """SQL for the order date text as a DATE, NULL when not a real date."""
+    cases = " ".join(f"WHEN {c} RLIKE '{shape}' THEN try_to_date({c}, '{pattern}')"
+                     for shape, pattern in DATE_FORMS)
+    return f"(CASE {cases} END)"
 
 
-def is_valid_order_date(c: Column) -> Column:
+def order_day(c: str = "order_date") -> Column:
+    return F.expr(order_day_sql(c))
+
+
+def is_valid_order_date_sql(c: str) -> str:
+    return f"({c} IS NULL OR {order_day_sql(c)} IS NOT NULL)"
+
+
+def is_valid_order_date(c: str = "order_date") -> Column:
     """True when the text is NULL or a real date in an accepted form."""
-    return c.isNull() | order_day(c).isNotNull()
+    return F.expr(is_valid_order_date_sql(c))
 
 
 def quarter_label(d: Column) -> Column:

@@ -8,13 +8,13 @@ pushes a partial group limit ahead of the shuffle, so exact copies of a
 hot key are thinned out before they cross the network.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_first(df: DataFrame, keys: list[str], order: list, rank_col: str = "_rank") -> DataFrame:
-    """One row per ``keys``: the first by ``order`` (column names sort
-    ascending, NULLs last; Column expressions are used as given)."""
-    ordering = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
-    w = Window.partitionBy(*keys).orderBy(*ordering)
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) == 1).drop(rank_col)
+def keep_first(df: DataFrame, keys: list[str], order: list[str], rank_col: str = "_rank") -> DataFrame:
+    """One row per ``keys``: the first by ``order``, a list of SQL sort
+    items (a bare column name sorts ascending, NULLs last)."""
+    items = [o if " " in o.strip() else f"{o} ASC NULLS LAST" for o in order]
+    rank = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(items)})")
+    return df.withColumn(rank_col, rank).where(F.col(rank_col) == 1).drop(rank_col)

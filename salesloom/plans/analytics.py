@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesloom import schemas
+from salesloom.plans import job
 from salesloom.functions import normalized_name, order_day, quantity_number, quarter_label, status_is
 from salesloom.plans.conform import global_orders
 
 
 
 def _day() -> F.Column:
-    return order_day(F.col("order_date"))
+    return order_day("order_date")
 
 
 def _orders(spark, landing_dir) -> DataFrame:
@@ -30,12 +31,13 @@ def _sum_or_zero(c: str) -> F.Column:
 
 def monthly_by_country(orders: DataFrame) -> DataFrame:
     return (orders.select("country", F.trunc(_day(), "month").alias("month"),
-                          quantity_number(F.col("quantity")).alias("units"), "total_price_usd")
+                          quantity_number("quantity").alias("units"), "total_price_usd")
             .groupBy("country", "month")
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"),
                  F.sum("total_price_usd").alias("sales_amount")))
 
 
+@job
 def monthly_sales_by_country(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Orders, units and sales in US dollars per country and calendar month."""
     return monthly_by_country(_orders(spark, landing_dir))
@@ -54,13 +56,14 @@ def top_models(orders: DataFrame, n: int = 5) -> DataFrame:
             .select("year", "quarter", "rank", "mobile_brand", "mobile_model", "sales"))
 
 
+@job
 def top_models_by_quarter(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Top five brand and model pairs by sales in each calendar quarter."""
     return top_models(_orders(spark, landing_dir))
 
 
 def customer_stats(orders: DataFrame) -> DataFrame:
-    return (orders.select(*schemas.CUSTOMER_ATTRS, quantity_number(F.col("quantity")).alias("units"),
+    return (orders.select(*schemas.CUSTOMER_ATTRS, quantity_number("quantity").alias("units"),
                           "total_price_usd", _day().alias("day"))
             .groupBy(*schemas.CUSTOMER_ATTRS)
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"),
@@ -68,6 +71,7 @@ def customer_stats(orders: DataFrame) -> DataFrame:
                  F.min("day").alias("first_order_date"), F.max("day").alias("last_order_date")))
 
 
+@job
 def customer_value(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per customer (name, contact number, country): orders, units, spend,
     and first and last order dates."""
@@ -79,6 +83,7 @@ def order_frequency(orders: DataFrame) -> DataFrame:
     return per_customer.groupBy("country", "orders_per_customer").agg(F.count(F.lit(1)).alias("customers"))
 
 
+@job
 def customer_order_frequency(spark: SparkSession, landing_dir: str) -> DataFrame:
     """How many customers of each country placed one, two, three... orders."""
     return order_frequency(_orders(spark, landing_dir))
@@ -87,12 +92,13 @@ def customer_order_frequency(spark: SparkSession, landing_dir: str) -> DataFrame
 def promotions(orders: DataFrame) -> DataFrame:
     return (orders.groupBy("promotion_code")
             .agg(F.count(F.lit(1)).alias("orders"),
-                 F.sum(quantity_number(F.col("quantity"))).alias("units"),
+                 F.sum(quantity_number("quantity")).alias("units"),
                  F.sum("total_price_usd").alias("gross_sales"),
                  F.sum("order_amount_usd").alias("net_sales"),
                  F.count(F.when(status_is(F.col("shipping_status"), "returned"), 1)).alias("returned")))
 
 
+@job
 def promotion_effectiveness(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per promotion code: orders, units, gross and net sales, and returns."""
     return promotions(_orders(spark, landing_dir))
@@ -114,6 +120,7 @@ def payment_mix(orders: DataFrame) -> DataFrame:
     return share_within(grouped, "orders", ["country"]).select("country", "payment_method", "orders", "share")
 
 
+@job
 def payment_mix_by_country(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Share of orders by payment method within each country."""
     return payment_mix(_orders(spark, landing_dir))
@@ -124,6 +131,7 @@ def shipping_status(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), F.sum("total_price_usd").alias("sales_amount"))
 
 
+@job
 def shipping_status_by_country(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Orders and sales per shipping status as written, within each country."""
     return shipping_status(_orders(spark, landing_dir))
@@ -136,6 +144,7 @@ def return_rate(orders: DataFrame) -> DataFrame:
             .withColumn("return_rate", F.col("returned").cast("double") / F.col("orders")))
 
 
+@job
 def return_rate_by_brand(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Share of each brand's orders whose shipping status is Returned."""
     return return_rate(_orders(spark, landing_dir))
@@ -148,6 +157,7 @@ def daily_running_total(orders: DataFrame) -> DataFrame:
     return daily.withColumn("running_total", F.sum("daily_sales").over(w).cast(schemas.USD))
 
 
+@job
 def daily_sales_running_total(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Daily sales per country with the running total to date.
 
@@ -162,6 +172,7 @@ def brand_share(orders: DataFrame) -> DataFrame:
     return share_within(grouped, "sales", ["country"]).select("country", "mobile_brand", "sales", "share")
 
 
+@job
 def brand_share_by_country(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each brand's share of sales within each country."""
     return brand_share(_orders(spark, landing_dir))
@@ -175,6 +186,7 @@ def rollup(orders: DataFrame) -> DataFrame:
                        (F.col("gb") == 1).alias("all_brands"), "orders", "sales_amount")
 
 
+@job
 def sales_rollup(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Sales cube over country and brand: per pair, per country, per brand
     and overall, in one grouping-sets aggregation."""
@@ -195,6 +207,7 @@ def quarterly_growth(orders: DataFrame) -> DataFrame:
                F.col("sales").cast("double") / F.col("previous_sales").cast("double") - 1).alias("growth"))
 
 
+@job
 def quarter_over_quarter_growth(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Sales per country and quarter, with the previous calendar quarter's
     sales and the growth between them."""
@@ -212,6 +225,7 @@ def price_by_model(orders: DataFrame) -> DataFrame:
                  F.avg(F.col("price_per_unit_usd").cast("double")).alias("avg_price")))
 
 
+@job
 def price_by_model_quarter(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Unit price range and average per brand and model in each quarter."""
     return price_by_model(_orders(spark, landing_dir))
@@ -227,6 +241,7 @@ def name_variants(orders: DataFrame) -> DataFrame:
             .select("normalized_name", "contact_number", "country", "variants", "variant_count", "orders"))
 
 
+@job
 def customer_name_variants(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Customers recorded under several spellings of the same name.
 
@@ -244,6 +259,7 @@ def top_customers(orders: DataFrame, n: int = 10) -> DataFrame:
             .select("country", "rank", "customer_name", "contact_number", "orders", "total_spend"))
 
 
+@job
 def top_customers_by_country(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The ten customers with the highest spend in each country.
 
@@ -270,6 +286,7 @@ def cohorts(orders: DataFrame) -> DataFrame:
         F.col("quarters_since").cast("int").alias("quarters_since"), "active_customers", "cohort_size")
 
 
+@job
 def customer_cohorts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Quarterly retention by first-order cohort."""
     return cohorts(_orders(spark, landing_dir))
@@ -278,12 +295,13 @@ def customer_cohorts(spark: SparkSession, landing_dir: str) -> DataFrame:
 def delivered_revenue(orders: DataFrame) -> DataFrame:
     return (orders.where(F.col("shipping_status") == "Delivered")
             .select("country", F.year(_day()).alias("year"), quarter_label(_day()).alias("quarter"),
-                    quantity_number(F.col("quantity")).alias("units"), "total_price_usd", "order_amount_usd")
+                    quantity_number("quantity").alias("units"), "total_price_usd", "order_amount_usd")
             .groupBy("country", "year", "quarter")
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"),
                  F.sum("total_price_usd").alias("gross_sales"), F.sum("order_amount_usd").alias("net_sales")))
 
 
+@job
 def delivered_revenue_by_country_quarter(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Gross and net sales and units of delivered orders per country and quarter."""
     return delivered_revenue(_orders(spark, landing_dir))
@@ -296,6 +314,7 @@ def tax_rates(orders: DataFrame) -> DataFrame:
                                         F.max("rate").alias("max_rate"), F.avg("rate").alias("avg_rate"))
 
 
+@job
 def tax_rate_check(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Effective tax rate (tax over order amount) per country, with its range."""
     return tax_rates(_orders(spark, landing_dir))
@@ -308,6 +327,7 @@ def payment_failures(orders: DataFrame) -> DataFrame:
             .withColumn("failure_rate", F.col("failed").cast("double") / F.col("orders")))
 
 
+@job
 def payment_failure_rate(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Share of orders whose payment failed, per country and provider."""
     return payment_failures(_orders(spark, landing_dir))
@@ -318,6 +338,7 @@ def shared_order_ids(orders: DataFrame) -> DataFrame:
     return (grouped.withColumn("country_count", F.size("countries")).where(F.col("country_count") >= 2))
 
 
+@job
 def cross_country_order_ids(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Order ids used by more than one country (at most three countries per id)."""
     return shared_order_ids(_orders(spark, landing_dir))

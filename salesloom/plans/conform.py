@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom import schemas
-from salesloom.functions import model_part, to_usd
+from salesloom.plans import job
+from salesloom.functions import to_usd_sql
 from salesloom.operators.dedup import keep_first
-from salesloom.plans.raw import accepted_rows, feed_validation_result, landed_rows
+from salesloom.plans.raw import accepted_rows, feed_validation_result, landed_rows_by_feed, union_all
 from salesloom.sources import Landing, Warehouse
 
 INDIA_RUPEES_PER_USD = "90.31"
@@ -58,51 +59,43 @@ AS_WRITTEN = (
 )
 
 
-def conform_country(rows: DataFrame, spec: CountrySpec, keep=()) -> DataFrame:
+def conform_country(src: DataFrame, spec: CountrySpec, keep=()) -> DataFrame:
     """Accepted raw rows of ``spec.feed`` in the conformed layout (no
     insert_dts), plus any ``keep`` lineage columns."""
-    src = rows.where(F.col("feed") == spec.feed)
-    model = F.col("mobile_model")
-    cols = {
-        "order_id": F.col("order_id"),
-        "customer_name": F.col("customer_name"),
-        "mobile_brand": model_part(model, 0),
-        "mobile_model": model_part(model, 1),
-        "mobile_color": model_part(model, 2),
-        "mobile_ram": model_part(model, 3),
-        "mobile_memory": model_part(model, 4),
-        "quantity": F.col("quantity"),
-        "price_per_unit_usd": to_usd(F.col("price_per_unit"), spec.rate("price_per_unit")),
-        "promotion_code": F.coalesce(F.col("promotion_code"), F.lit("NA")),
-        "total_price_usd": to_usd(F.col("total_price"), spec.rate("total_price")),
-        "order_amount_usd": to_usd(F.col("order_amount"), spec.rate("order_amount")),
-        "tax": to_usd(F.col("tax"), spec.rate("tax")),
-        "order_date": F.col("order_date"),
-        "payment_status": F.col("payment_status"),
-        "shipping_status": F.col("shipping_status"),
-        "payment_method": F.col("payment_method"),
-        "payment_provider": F.col("payment_provider"),
-        "contact_number": F.col("contact_number"),
-        "country": F.lit(spec.country),
-        "delivery_address": F.col("delivery_address"),
-        "unique_order_id": F.concat(F.lit(spec.country), F.col("order_id")),
+    model = "split(mobile_model, '/', -1)"
+    exprs = {
+        "mobile_brand": f"get({model}, 0)",
+        "mobile_model": f"get({model}, 1)",
+        "mobile_color": f"get({model}, 2)",
+        "mobile_ram": f"get({model}, 3)",
+        "mobile_memory": f"get({model}, 4)",
+        "price_per_unit_usd": to_usd_sql("price_per_unit", spec.rate("price_per_unit")),
+        "promotion_code": "coalesce(promotion_code, 'NA')",
+        "total_price_usd": to_usd_sql("total_price", spec.rate("total_price")),
+        "order_amount_usd": to_usd_sql("order_amount", spec.rate("order_amount")),
+        "tax": to_usd_sql("tax", spec.rate("tax")),
+        "country": f"'{spec.country}'",
+        "unique_order_id": f"concat('{spec.country}', order_id)",
     }
-    return src.select(*[cols[c].alias(c) for c in schemas.CONFORMED_COLUMNS], *keep)
+    # Unchanged columns pass through without an alias.
+    return src.selectExpr(*[f"{exprs[c]} AS {c}" if c in exprs else c for c in schemas.CONFORMED_COLUMNS], *keep)
 
 
-def conform(rows: DataFrame, specs=CORRECTED, keep=()) -> DataFrame:
-    """Conform accepted raw rows of every country; repeats kept."""
-    out = None
-    for spec in specs:
-        part = conform_country(rows, spec, keep)
-        out = part if out is None else out.unionByName(part)
-    return out
+def conform(accepted_by_feed: dict, specs=CORRECTED, keep=()) -> DataFrame:
+    """Conform accepted raw rows (by feed) of every country; repeats kept.
+    Each country is projected straight from its own feed's rows."""
+    return union_all(conform_country(accepted_by_feed[spec.feed], spec, keep) for spec in specs)
+
+
+def accepted_by_feed(spark: SparkSession, landing_dir: str, specs=CORRECTED) -> dict:
+    feeds = tuple(dict.fromkeys(spec.feed for spec in specs))
+    landed = landed_rows_by_feed(spark, Landing(landing_dir), feeds)
+    return {feed: accepted_rows(rows) for feed, rows in landed.items()}
 
 
 def conformed_with_lineage(spark: SparkSession, landing_dir: str, specs=CORRECTED) -> DataFrame:
     """Conformed rows with each row's ``source_file`` and ``landed_at``."""
-    rows = accepted_rows(landed_rows(spark, Landing(landing_dir)))
-    return conform(rows, specs, keep=("source_file", "landed_at"))
+    return conform(accepted_by_feed(spark, landing_dir, specs), specs, keep=("source_file", "landed_at"))
 
 
 def deduplicate(conformed: DataFrame, insert_dts=None) -> DataFrame:
@@ -116,15 +109,14 @@ def deduplicate(conformed: DataFrame, insert_dts=None) -> DataFrame:
 
 def global_orders(spark: SparkSession, landing_dir: str, specs=CORRECTED, insert_dts=None) -> DataFrame:
     """The global order table, computed lazily from the landed feeds."""
-    rows = accepted_rows(landed_rows(spark, Landing(landing_dir)))
-    return deduplicate(conform(rows, specs), insert_dts)
+    return deduplicate(conform(accepted_by_feed(spark, landing_dir, specs), specs), insert_dts)
 
 
+@job
 def conformed_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every accepted raw row in the global layout in US dollars, before
     deduplication, so conversions can be checked row by row."""
-    rows = accepted_rows(landed_rows(spark, Landing(landing_dir)))
-    return conform(rows).select(*schemas.CONFORMED_COLUMNS)
+    return conform(accepted_by_feed(spark, landing_dir)).select(*schemas.CONFORMED_COLUMNS)
 
 
 def build_global_orders(spark: SparkSession, landing_dir: str, warehouse: Warehouse = None,
@@ -135,17 +127,20 @@ def build_global_orders(spark: SparkSession, landing_dir: str, warehouse: Wareho
     table; return the table as written."""
     wh = warehouse or Warehouse.of(spark)
     feeds = tuple(dict.fromkeys(spec.feed for spec in specs))
-    rows = landed_rows(spark, Landing(landing_dir), feeds)
-    wh.overwrite(feed_validation_result(rows), "quarantine", quarantine)
-    return wh.overwrite(deduplicate(conform(accepted_rows(rows), specs), insert_dts), "transformed", table)
+    landed = landed_rows_by_feed(spark, Landing(landing_dir), feeds)
+    wh.overwrite(feed_validation_result(union_all(landed.values())), "quarantine", quarantine)
+    accepted = {feed: accepted_rows(rows) for feed, rows in landed.items()}
+    return wh.overwrite(deduplicate(conform(accepted, specs), insert_dts), "transformed", table)
 
 
+@job
 def global_orders_build(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Conform the three feeds to one 23-column layout in US dollars, clean
     and deduplicate them, and write the global order table."""
     return build_global_orders(spark, landing_dir)
 
 
+@job
 def global_orders_as_written(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The global order table as the original scripts compute it, with the
     USA branch built from India's rows and France's tax divided by India's

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom import schemas
+from salesloom.plans import job
 from salesloom.functions import order_day, quantity_number, quarter_label
 from salesloom.plans.conform import build_global_orders, global_orders, global_orders_with
 from salesloom.sources import Warehouse
@@ -33,7 +34,7 @@ def by_brand(orders: DataFrame) -> DataFrame:
     return orders.groupBy("mobile_brand", "mobile_model").agg(
         F.sum("total_price_usd").alias("total_sales_amount"),
         F.count("order_id").alias("total_orders"),
-        F.sum(quantity_number(F.col("quantity"))).alias("total_quantity"),
+        F.sum(quantity_number("quantity")).alias("total_quantity"),
     )
 
 
@@ -42,10 +43,10 @@ def by_country(orders: DataFrame) -> DataFrame:
 
 
 def by_quarter(orders: DataFrame) -> DataFrame:
-    day = order_day(F.col("order_date"))
+    day = order_day("order_date")
     return (orders
             .select(F.year(day).alias("year"), quarter_label(day).alias("quarter"),
-                    quantity_number(F.col("quantity")).alias("units"), "total_price_usd")
+                    quantity_number("quantity").alias("units"), "total_price_usd")
             .groupBy("year", "quarter")
             .agg(F.sum("units").alias("total_sales_volume"),
                  F.sum("total_price_usd").alias("total_sales_amount")))
@@ -59,22 +60,26 @@ def _write_mart(spark: SparkSession, landing_dir: str, kind: str) -> DataFrame:
     return Warehouse.of(spark).overwrite(mart, "curated", MART_TABLES[kind])
 
 
+@job
 def delivered_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Mart of delivered orders: every column of the global orders whose
     shipping status is exactly ``Delivered``."""
     return _write_mart(spark, landing_dir, "delivered")
 
 
+@job
 def sales_by_brand(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Mart of sales, order count and units per mobile brand and model."""
     return _write_mart(spark, landing_dir, "brand")
 
 
+@job
 def sales_by_country(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Mart of total sales in US dollars per country."""
     return _write_mart(spark, landing_dir, "country")
 
 
+@job
 def sales_by_quarter(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Mart of units and sales in US dollars per calendar year and quarter."""
     return _write_mart(spark, landing_dir, "quarter")
@@ -92,6 +97,7 @@ def publish_marts(spark: SparkSession, orders: DataFrame, warehouse: Warehouse)
     return spark.createDataFrame(results, "mart string, row_count bigint, total_sales_amount decimal(38,6)")
 
 
+@job
 def curated_marts_build(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Build the global order table, then publish the delivered, brand,
     country and quarter marts from it."""

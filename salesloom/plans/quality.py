@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom import schemas
+from salesloom.plans import job
 from salesloom.functions import model_part_count, number_or_null, order_day
 from salesloom.operators.status import latest_per_key, upsert
 from salesloom.plans.conform import AS_WRITTEN, CORRECTED, conformed_with_lineage, global_orders
@@ -29,28 +30,32 @@ def manifest(spark: SparkSession, landing: Landing) -> DataFrame:
             .unionByName(france))
 
 
+@job
 def landing_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
     """List every landed order file with its feed, landing time and number
     of order records, flagging France files that cannot be parsed."""
     return manifest(spark, Landing(landing_dir))
 
 
+@job
 def france_order_records(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One text row per order object of the France JSON files, with the
     record's file and 1-based position."""
     return records_of_files(read_feed_france(spark, Landing(landing_dir))).drop("landed_at")
 
 
+@job
 def feed_freshness(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per feed: files landed, latest landing time, latest order date."""
     landing = Landing(landing_dir)
     files = manifest(spark, landing).groupBy("feed").agg(
         F.count(F.lit(1)).alias("files"), F.max("landed_at").alias("last_landed_at"))
     latest = (accepted_rows(landed_rows(spark, landing))
-              .groupBy("feed").agg(F.max(order_day(F.col("order_date"))).alias("latest_order_date")))
+              .groupBy("feed").agg(F.max(order_day("order_date")).alias("latest_order_date")))
     return files.join(latest, "feed", "left").select("feed", "files", "last_landed_at", "latest_order_date")
 
 
+@job
 def file_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per landed file: records landed, rejected and accepted, and the
     orders first seen in it (files ordered by landing time, then name)."""
@@ -74,6 +79,7 @@ def file_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
                       F.coalesce("first_seen_orders", F.lit(0)).alias("first_seen_orders"))
 
 
+@job
 def model_part_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Accepted raw rows per feed by the number of ``/`` parts of their model."""
     rows = accepted_rows(landed_rows(spark, Landing(landing_dir)))
@@ -81,18 +87,20 @@ def model_part_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
             .groupBy("feed", "parts").agg(F.count(F.lit(1)).alias("rows")))
 
 
+@job
 def rejected_rows_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Rejected row counts per landed file and reason."""
     rows = rejected_rows(landed_rows(spark, Landing(landing_dir)))
     return rows.groupBy("feed", "source_file", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
+@job
 def late_arrivals(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Accepted rows that landed more than 30 days after their order date
     (UTC calendar date of the landing time)."""
     rows = accepted_rows(landed_rows(spark, Landing(landing_dir)))
     landed_day = F.date_from_unix_date(F.floor(F.unix_micros("landed_at") / F.lit(86_400_000_000)).cast("int"))
-    dated = rows.select("feed", "source_file", "order_id", order_day(F.col("order_date")).alias("order_date"),
+    dated = rows.select("feed", "source_file", "order_id", order_day("order_date").alias("order_date"),
                         "landed_at", landed_day.alias("landed_day"))
     return (dated.where(F.col("order_date").isNotNull())
             .withColumn("days_late", F.datediff("landed_day", "order_date").cast("int"))
@@ -101,7 +109,7 @@ def late_arrivals(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def amount_issues(rows: DataFrame) -> DataFrame:
-    q, p, t, a, tx = (number_or_null(F.col(c), 4).cast("decimal(18,4)") for c in
+    q, p, t, a, tx = (number_or_null(c, 4).cast("decimal(18,4)") for c in
                       ("quantity", "price_per_unit", "total_price", "order_amount", "tax"))
     negative = F.lit(False)
     for v in (q, p, t, a, tx):
@@ -116,6 +124,7 @@ def amount_issues(rows: DataFrame) -> DataFrame:
             .withColumn("difference", F.when(F.col("issue") == "total_mismatch", F.col("difference"))))
 
 
+@job
 def amount_consistency_check(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Accepted rows whose amounts contradict each other in their own
     currency: a negative amount, a total that is not price times quantity,
@@ -135,11 +144,13 @@ def duplicates(conformed: DataFrame) -> DataFrame:
                     (F.col("versions") > 1).alias("conflicting"), "file_count"))
 
 
+@job
 def duplicate_order_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Orders that arrive more than once, and whether their copies disagree."""
     return duplicates(conformed_with_lineage(spark, landing_dir))
 
 
+@job
 def latest_order_status(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Upsert every order's latest shipping and payment status into the
     current-state table and return it."""
@@ -157,6 +168,7 @@ def status_changes(conformed: DataFrame) -> DataFrame:
             .select("unique_order_id", "statuses", "status_count", "first_landed_at", "last_landed_at"))
 
 
+@job
 def order_status_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Orders whose shipping status differs between their copies."""
     return status_changes(conformed_with_lineage(spark, landing_dir))
@@ -173,6 +185,7 @@ def compare_versions(corrected: DataFrame, written: DataFrame) -> DataFrame:
                       "corrected_sales", "written_sales", "corrected_tax", "written_tax")
 
 
+@job
 def as_written_comparison(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per country, the corrected global orders against the original
     scripts' output: order counts, sales and tax on each side."""

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom import schemas
-from salesloom.functions import is_blank, is_plain_number, is_valid_order_date
+from salesloom.plans import job
+from salesloom.functions import is_plain_number_sql, is_valid_order_date_sql
 from salesloom.sources import Landing, Warehouse, read_feed_france, read_feed_india, read_feed_usa
 from salesloom.sources.france import france_file_status, france_order_records
 
@@ -28,9 +29,9 @@ LINEAGE = ["source_file", "landed_at"]
 
 def india_rows(india: DataFrame) -> DataFrame:
     renamed = {"gst": "tax", "mobile": "contact_number"}
-    return india.select(
-        F.lit("INDIA").alias("feed"),
-        *[F.col(c).alias(renamed.get(c, c)) for c in schemas.INDIA_FIELDS],
+    return india.selectExpr(
+        "'INDIA' AS feed",
+        *[f"{c} AS {renamed[c]}" if c in renamed else c for c in schemas.INDIA_FIELDS],
         *LINEAGE,
     )
 
@@ -66,20 +67,30 @@ def france_rows(france: DataFrame) -> DataFrame:
     return records.select(F.lit("FRANCE").alias("feed"), *schemas.RAW_FIELDS, *LINEAGE)
 
 
+FEED_READERS = {
+    "INDIA": lambda spark, landing: india_rows(read_feed_india(spark, landing)),
+    "USA": lambda spark, landing: usa_rows(read_feed_usa(spark, landing)),
+    "FRANCE": lambda spark, landing: france_rows(read_feed_france(spark, landing)),
+}
+
+
+def landed_rows_by_feed(spark: SparkSession, landing: Landing, feeds=("INDIA", "USA", "FRANCE")) -> dict:
+    """Each feed's landed records in the raw text layout, by feed name."""
+    return {feed: FEED_READERS[feed](spark, landing) for feed in feeds}
+
+
+def union_all(frames) -> DataFrame:
+    frames = list(frames)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def landed_rows(spark: SparkSession, landing: Landing, feeds=("INDIA", "USA", "FRANCE")) -> DataFrame:
     """All landed order records in the raw text layout, with their file's
     ``source_file`` and ``landed_at``; repeats kept."""
-    parts = []
-    if "INDIA" in feeds:
-        parts.append(india_rows(read_feed_india(spark, landing)))
-    if "USA" in feeds:
-        parts.append(usa_rows(read_feed_usa(spark, landing)))
-    if "FRANCE" in feeds:
-        parts.append(france_rows(read_feed_france(spark, landing)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(landed_rows_by_feed(spark, landing, feeds).values())
 
 
 def raw_columns(rows: DataFrame, insert_dts=None) -> DataFrame:
@@ -98,23 +109,22 @@ def bad_france_files(spark: SparkSession, landing: Landing) -> DataFrame:
 
 # ---------------------------------------------------------------- validation
 
-def rejection_reason(max_length: int = 1000):
-    """The first load rule a raw row breaks, or NULL when it breaks none:
-    a missing order id, a field over ``max_length`` characters, a number
-    field that is not a plain number, or a date that is not a real date in
-    an accepted form."""
-    too_long = None
-    for c in schemas.RAW_FIELDS:
-        cond = F.coalesce(F.length(c) > max_length, F.lit(False))
-        too_long = cond if too_long is None else (too_long | cond)
-    bad_number = None
-    for c in schemas.NUMBER_FIELDS:
-        cond = F.col(c).isNotNull() & ~F.coalesce(is_plain_number(F.col(c)), F.lit(False))
-        bad_number = cond if bad_number is None else (bad_number | cond)
-    return (F.when(is_blank(F.col("order_id")), F.lit("missing_order_id"))
-            .when(too_long, F.lit("too_long"))
-            .when(bad_number, F.lit("bad_number"))
-            .when(~is_valid_order_date(F.col("order_date")), F.lit("bad_date")))
+def rejection_reason_sql(max_length: int = 1000) -> str:
+    """SQL for the first load rule a raw row breaks, or NULL when it breaks
+    none: a missing order id, a field over ``max_length`` characters, a
+    number field that is not a plain number, or a date that is not a real
+    date in an accepted form."""
+    too_long = " OR ".join(f"coalesce(length({c}) > {max_length}, false)" for c in schemas.RAW_FIELDS)
+    bad_number = " OR ".join(f"({c} IS NOT NULL AND NOT coalesce({is_plain_number_sql(c)}, false))"
+                             for c in schemas.NUMBER_FIELDS)
+    return ("CASE WHEN order_id IS NULL OR trim(order_id) = '' THEN 'missing_order_id'"
+            f" WHEN {too_long} THEN 'too_long'"
+            f" WHEN {bad_number} THEN 'bad_number'"
+            f" WHEN NOT {is_valid_order_date_sql('order_date')} THEN 'bad_date' END")
+
+
+def rejection_reason():
+    return F.expr(rejection_reason_sql())
 
 
 def with_reason(rows: DataFrame) -> DataFrame:
@@ -123,7 +133,7 @@ def with_reason(rows: DataFrame) -> DataFrame:
 
 def accepted_rows(rows: DataFrame) -> DataFrame:
     """Landed rows that pass every load rule (repeats kept)."""
-    return with_reason(rows).where(F.col("reason").isNull()).drop("reason")
+    return rows.where(f"({rejection_reason_sql()}) IS NULL")
 
 
 def rejected_rows(rows: DataFrame) -> DataFrame:
@@ -141,14 +151,15 @@ def load_raw_tables(spark: SparkSession, landing: Landing, warehouse: Warehouse,
     """Replace the three raw tables with every landed record, and the bad
     France file list; returns the written tables."""
     stamp = insert_dts if insert_dts is not None else datetime.now(timezone.utc)
-    rows = raw_columns(landed_rows(spark, landing), stamp)
     written = {}
-    for feed, table in RAW_TABLES.items():
-        written[table] = warehouse.overwrite(rows.where(F.col("feed") == feed), "raw", table)
+    for feed, rows in landed_rows_by_feed(spark, landing).items():
+        table = RAW_TABLES[feed]
+        written[table] = warehouse.overwrite(raw_columns(rows, stamp), "raw", table)
     written["bad_france_files"] = warehouse.overwrite(bad_france_files(spark, landing), "quarantine", "bad_france_files")
     return written
 
 
+@job
 def raw_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Load the landed India, USA and France order files into three raw text
     tables (replacing earlier contents) and return all raw rows."""
@@ -161,6 +172,7 @@ def raw_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     return out
 
 
+@job
 def feed_validation(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Check every raw row against the load rules; write the rejected rows,
     with the first broken rule, to the quarantine table and return them."""

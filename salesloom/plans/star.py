@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom import schemas
+from salesloom.plans import job
 from salesloom.operators.dedup import keep_first
 from salesloom.operators.keys import distinct_members, merge_insert_only, with_surrogate_key
 from salesloom.plans.conform import build_global_orders, global_orders, global_orders_with
@@ -110,6 +111,7 @@ def table_counts(spark: SparkSession, written: dict) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+@job
 def star_schema_build(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Build the global orders and the star schema on them; one row per
     written table with its row count."""
@@ -118,6 +120,7 @@ def star_schema_build(spark: SparkSession, landing_dir: str) -> DataFrame:
     return table_counts(spark, build_star(spark, orders, wh))
 
 
+@job
 def deduped_copy(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Write the deduplicated copy of the global orders that the star
     schema reads."""
@@ -132,29 +135,34 @@ def _dimension_query(name: str):
     return run
 
 
+@job
 def dim_product(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Product dimension: a surrogate key per distinct brand, model, color,
     RAM and memory combination sold."""
     return _dimension_query("dim_product")(spark, landing_dir)
 
 
+@job
 def dim_customer(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Customer dimension: a surrogate key per distinct name, contact number
     and country (spelling variants are separate members)."""
     return _dimension_query("dim_customer")(spark, landing_dir)
 
 
+@job
 def dim_payment(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Payment dimension: a surrogate key per payment method and provider."""
     return _dimension_query("dim_payment")(spark, landing_dir)
 
 
+@job
 def dim_promotion(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Promotion dimension: a surrogate key per promotion code, ``NA``
     included."""
     return _dimension_query("dim_promotion")(spark, landing_dir)
 
 
+@job
 def fact_sales_order(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Sales fact: each global order with its four dimension keys and its
     amounts rounded to whole dollars, written after the dimensions."""
@@ -165,11 +173,13 @@ def fact_sales_order(spark: SparkSession, landing_dir: str) -> DataFrame:
     return wh.overwrite(fact(orders, joinable), "curated", "fct_sales_order")
 
 
+@job
 def fact_orphans(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Global orders left out of the sales fact because an attribute is NULL."""
     return orphans(global_orders(spark, landing_dir))
 
 
+@job
 def product_dim_merge(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Merge the products of the current global orders into the existing
     product dimension, inserting only new members with new keys above every
@@ -184,6 +194,7 @@ def product_dim_merge(spark: SparkSession, landing_dir: str) -> DataFrame:
     return wh.read("curated", "dim_product_history")
 
 
+@job
 def fact_sales_by_dimension(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Dashboard query on the star schema: whole-dollar sales, units and
     orders by product brand, customer country and promotion code."""

@@ -15,6 +15,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
@@ -31,3 +32,19 @@ def get_session(master: str | None = None, app_name: str = "salesloom",
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     return spark
+
+
+# Settings a job applies to the session it is given, whoever built it.
+# Constraint propagation is off because the validation predicate, seen
+# through the conforming projection's renames, makes the optimizer's
+# inferred-constraint set grow exponentially (seconds of planning per
+# query); the jobs' own filters carry every predicate they need.
+JOB_CONF = {
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    for k, v in JOB_CONF.items():
+        spark.conf.set(k, v)
+    return spark

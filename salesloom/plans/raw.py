@@ -154,22 +154,26 @@ def load_raw_tables(spark: SparkSession, landing: Landing, warehouse: Warehouse,
     written = {}
     for feed, rows in landed_rows_by_feed(spark, landing).items():
         table = RAW_TABLES[feed]
-        written[table] = warehouse.overwrite(raw_columns(rows, stamp), "raw", table)
+        warehouse.overwrite(raw_columns(rows, stamp), "raw", table, partition_by=["source_file"])
+        written[table] = read_raw_table(warehouse, feed)
     written["bad_france_files"] = warehouse.overwrite(bad_france_files(spark, landing), "quarantine", "bad_france_files")
     return written
 
 
+def read_raw_table(warehouse: Warehouse, feed: str) -> DataFrame:
+    """A raw table in the raw layout.  Raw tables are partitioned by
+    ``source_file``, one folder per landed file, so a file's rows can be
+    replaced without touching the others."""
+    return warehouse.read("raw", RAW_TABLES[feed]).select(*schemas.RAW_COLUMNS)
+
+
 @job
 def raw_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Load the landed India, USA and France order files into three raw text
     tables (replacing earlier contents) and return all raw rows."""
     landing = Landing(landing_dir)
     written = load_raw_tables(spark, landing, Warehouse.of(spark))
-    out = None
-    for table in RAW_TABLES.values():
-        df = written[table].select(*schemas.RAW_COLUMNS)
-        out = df if out is None else out.unionByName(df)
-    return out
+    return union_all(written[table] for table in RAW_TABLES.values())
 
 
 @job
@@ -237,3 +241,53 @@ accepted AS (SELECT * EXCLUDE (reason) FROM validated WHERE reason IS NULL)"""
 
 FEED_VALIDATION_SQL = ("WITH " + LANDED_ROWS_CTE + "," + VALIDATED_CTE +
                        "\nSELECT feed, source_file, order_id, reason FROM validated WHERE reason IS NOT NULL")
+
+
+# ---------------------------------------------------------------- incremental load
+
+LOG_COLUMNS = ["source_file", "feed", "status", "logged_at"]
+
+
+def landed_files(spark: SparkSession, landing: Landing) -> DataFrame:
+    """Distinct (feed, source_file) of every landed file, feed in lower case
+    as the load log writes it."""
+    parts = [read_feed_india(spark, landing).select(F.lit("india").alias("feed"), "source_file"),
+             read_feed_usa(spark, landing).select(F.lit("usa").alias("feed"), "source_file"),
+             read_feed_france(spark, landing).select(F.lit("france").alias("feed"), "source_file")]
+    return union_all(parts).distinct()
+
+
+def load_new_files(spark: SparkSession, landing: Landing, warehouse: Warehouse, insert_dts=None) -> DataFrame:
+    """Load every landed file the warehouse load log does not mark ``done``.
+
+    Files logged only ``started`` were cut off mid-load: their partitions
+    are overwritten, so rows are replaced, never doubled; files never
+    logged are added.  Each file is logged ``started`` before and ``done``
+    after the write.  Returns the rows this run added."""
+    stamp = insert_dts if insert_dts is not None else datetime.now(timezone.utc)
+    log = warehouse.read("raw", "load_log")
+    done = log.where(F.col("status") == "done").select("source_file").distinct()
+    pending = landed_files(spark, landing).join(done, "source_file", "left_anti")
+    pending = warehouse.overwrite(pending, "raw", "load_pending")
+    warehouse.append(pending.select("source_file", "feed", F.lit("started").alias("status"),
+                                    F.lit(stamp).cast("timestamp").alias("logged_at")), "raw", "load_log")
+    for feed, rows in landed_rows_by_feed(spark, landing).items():
+        todo = rows.join(pending.where(F.col("feed") == feed.lower()).select("source_file"), "source_file", "left_semi")
+        warehouse.replace_partitions(raw_columns(todo, stamp), "raw", RAW_TABLES[feed], ["source_file"])
+    warehouse.append(pending.select("source_file", "feed", F.lit("done").alias("status"),
+                                    F.current_timestamp().alias("logged_at")), "raw", "load_log")
+    added = union_all(read_raw_table(warehouse, feed) for feed in RAW_TABLES)
+    return added.join(pending.select("source_file"), "source_file", "left_semi").select(*schemas.RAW_COLUMNS)
+
+
+@job
+def incremental_raw_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Restart the raw load after a stop: copy the landing's load log (the
+    record of earlier runs) into the warehouse, then load only the landed
+    files it does not mark done, replacing rows of partly loaded files."""
+    from salesloom.sources.feeds import read_load_log
+
+    landing = Landing(landing_dir)
+    wh = Warehouse.of(spark)
+    wh.overwrite(read_load_log(spark, landing).select(*LOG_COLUMNS), "raw", "load_log")
+    return load_new_files(spark, landing, wh)

@@ -65,6 +65,11 @@ class Warehouse:
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         df.write.mode("append").parquet(self.path(layer, name))
 
+    def replace_partitions(self, df: DataFrame, layer: str, name: str, partition_by) -> None:
+        """Replace only the partitions ``df`` has rows for; others stay."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(self.path(layer, name)))
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 

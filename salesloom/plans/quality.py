@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesloom import schemas
 from salesloom.plans import job
 from salesloom.functions import model_part_count, number_or_null, order_day
-from salesloom.operators.status import latest_per_key, upsert
+from salesloom.operators.status import STATE_COLUMNS, latest_per_key
 from salesloom.plans.conform import AS_WRITTEN, CORRECTED, conformed_with_lineage, global_orders
 from salesloom.plans.raw import accepted_rows, landed_rows, rejected_rows, with_reason
 from salesloom.sources import Landing, Warehouse, read_feed_france, read_feed_india, read_feed_usa
@@ -155,9 +155,9 @@ def latest_order_status(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Upsert every order's latest shipping and payment status into the
     current-state table and return it."""
     wh = Warehouse.of(spark)
-    rows = conformed_with_lineage(spark, landing_dir)
-    empty = latest_per_key(rows).limit(0)
-    return wh.overwrite(upsert(empty, rows), "curated", "order_status_current")
+    state = wh.overwrite(latest_per_key(conformed_with_lineage(spark, landing_dir)),
+                         "curated", "order_status_current")
+    return state.select(*STATE_COLUMNS)
 
 
 def status_changes(conformed: DataFrame) -> DataFrame:

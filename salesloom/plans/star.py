@@ -167,10 +167,17 @@ def fact_sales_order(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Sales fact: each global order with its four dimension keys and its
     amounts rounded to whole dollars, written after the dimensions."""
     wh = Warehouse.of(spark)
-    orders = global_orders(spark, landing_dir)
+    orders = build_global_orders(spark, landing_dir, wh)
+    return write_fact(orders, wh)[0]
+
+
+def write_fact(orders: DataFrame, wh: Warehouse):
+    """Write the four dimensions of ``orders`` (a written table, read once
+    per dimension with only its columns), then the fact; returns the
+    written fact and the joinable dimensions."""
     dims = {name: wh.overwrite(dimension(orders, name), "curated", name) for name in DIMENSIONS}
     joinable = {name: checked_broadcast(df) for name, df in dims.items()}
-    return wh.overwrite(fact(orders, joinable), "curated", "fct_sales_order")
+    return wh.overwrite(fact(orders, joinable), "curated", "fct_sales_order"), joinable
 
 
 @job
@@ -199,10 +206,7 @@ def fact_sales_by_dimension(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Dashboard query on the star schema: whole-dollar sales, units and
     orders by product brand, customer country and promotion code."""
     wh = Warehouse.of(spark)
-    orders = global_orders(spark, landing_dir)
-    dims = {name: wh.overwrite(dimension(orders, name), "curated", name) for name in DIMENSIONS}
-    joinable = {name: checked_broadcast(df) for name, df in dims.items()}
-    facts = wh.overwrite(fact(orders, joinable), "curated", "fct_sales_order")
+    facts, joinable = write_fact(build_global_orders(spark, landing_dir, wh), wh)
     return sales_by_dimension(facts, joinable)
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from salesloom import schemas
 from salesloom.plans import job
 from salesloom.functions import normalized_name, order_day, quantity_number, quarter_label, status_is
-from salesloom.plans.conform import global_orders
+from salesloom.plans.conform import global_orders, global_orders_with
+from salesloom.plans.marts import ORDER_DAY_SQL
 
 
 
@@ -309,7 +310,7 @@ def delivered_revenue_by_country_quarter(spark: SparkSession, landing_dir: str)
 
 def tax_rates(orders: DataFrame) -> DataFrame:
     rated = (orders.where(F.col("tax").isNotNull() & (F.col("order_amount_usd") > 0))
-             .select("country", (F.col("tax") / F.col("order_amount_usd")).cast("double").alias("rate")))
+             .select("country", (F.col("tax").cast("double") / F.col("order_amount_usd").cast("double")).alias("rate")))
     return rated.groupBy("country").agg(F.count(F.lit(1)).alias("orders"), F.min("rate").alias("min_rate"),
                                         F.max("rate").alias("max_rate"), F.avg("rate").alias("avg_rate"))
 
@@ -342,3 +343,149 @@ def shared_order_ids(orders: DataFrame) -> DataFrame:
 def cross_country_order_ids(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Order ids used by more than one country (at most three countries per id)."""
     return shared_order_ids(_orders(spark, landing_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements stating what the reports above return, over the landed
+# tables; built on the global-order chain of conform.global_orders_with.
+
+
+_DATED = f"dated AS (SELECT *, {ORDER_DAY_SQL} AS d FROM global_orders)"
+_UNITS = "TRY_CAST(trim(quantity) AS DOUBLE)"
+_RETURNED = "lower(trim(shipping_status)) = 'returned'"
+
+
+def _with_dated(body: str) -> str:
+    return global_orders_with(_DATED) + body
+
+
+MONTHLY_SALES_BY_COUNTRY_SQL = _with_dated(f"""
+SELECT country, CAST(date_trunc('month', d) AS DATE) AS month, count(*) AS orders,
+       sum({_UNITS}) AS units, sum(total_price_usd) AS sales_amount
+FROM dated GROUP BY ALL""")
+
+TOP_MODELS_BY_QUARTER_SQL = _with_dated("""
+SELECT year, quarter, CAST(rank AS INTEGER) AS rank, mobile_brand, mobile_model, sales FROM (
+  SELECT *, row_number() OVER (PARTITION BY year, quarter ORDER BY sales DESC NULLS LAST,
+                                mobile_brand ASC NULLS LAST, mobile_model ASC NULLS LAST) AS rank
+  FROM (SELECT CAST(year(d) AS INTEGER) AS year, 'Q' || quarter(d) AS quarter, mobile_brand, mobile_model,
+               sum(total_price_usd) AS sales
+        FROM dated WHERE d IS NOT NULL AND mobile_brand IS NOT NULL GROUP BY ALL))
+WHERE rank <= 5""")
+
+CUSTOMER_VALUE_SQL = _with_dated(f"""
+SELECT customer_name, contact_number, country, count(*) AS orders, sum({_UNITS}) AS units,
+       sum(total_price_usd) AS total_spend, min(d) AS first_order_date, max(d) AS last_order_date
+FROM dated GROUP BY ALL""")
+
+CUSTOMER_ORDER_FREQUENCY_SQL = global_orders_with() + """
+SELECT country, orders_per_customer, count(*) AS customers
+FROM (SELECT country, count(*) AS orders_per_customer FROM global_orders
+      GROUP BY customer_name, contact_number, country)
+GROUP BY ALL"""
+
+PROMOTION_EFFECTIVENESS_SQL = global_orders_with() + f"""
+SELECT promotion_code, count(*) AS orders, sum({_UNITS}) AS units, sum(total_price_usd) AS gross_sales,
+       sum(order_amount_usd) AS net_sales, count(*) FILTER (WHERE {_RETURNED}) AS returned
+FROM global_orders GROUP BY ALL"""
+
+PAYMENT_MIX_BY_COUNTRY_SQL = global_orders_with() + """
+SELECT country, payment_method, count(*) AS orders,
+       count(*) / sum(count(*)) OVER (PARTITION BY country) AS share
+FROM global_orders GROUP BY country, payment_method"""
+
+SHIPPING_STATUS_BY_COUNTRY_SQL = global_orders_with() + """
+SELECT country, shipping_status, count(*) AS orders, sum(total_price_usd) AS sales_amount
+FROM global_orders GROUP BY ALL"""
+
+RETURN_RATE_BY_BRAND_SQL = global_orders_with() + f"""
+SELECT mobile_brand, count(*) AS orders, count(*) FILTER (WHERE {_RETURNED}) AS returned,
+       count(*) FILTER (WHERE {_RETURNED}) / count(*) AS return_rate
+FROM global_orders WHERE mobile_brand IS NOT NULL GROUP BY ALL"""
+
+DAILY_SALES_RUNNING_TOTAL_SQL = _with_dated("""
+SELECT country, order_day, daily_sales,
+       CAST(sum(daily_sales) OVER (PARTITION BY country ORDER BY order_day) AS DECIMAL(38,6)) AS running_total
+FROM (SELECT country, d AS order_day, coalesce(sum(total_price_usd), 0) AS daily_sales
+      FROM dated WHERE d IS NOT NULL GROUP BY ALL)""")
+
+BRAND_SHARE_BY_COUNTRY_SQL = global_orders_with() + """
+SELECT country, mobile_brand, sales,
+       CASE WHEN sum(sales) OVER (PARTITION BY country) != 0
+            THEN CAST(sales AS DOUBLE) / CAST(sum(sales) OVER (PARTITION BY country) AS DOUBLE) END AS share
+FROM (SELECT country, mobile_brand, sum(total_price_usd) AS sales FROM global_orders
+      WHERE mobile_brand IS NOT NULL AND total_price_usd IS NOT NULL GROUP BY ALL)"""
+
+SALES_ROLLUP_SQL = global_orders_with() + """
+SELECT country, mobile_brand, GROUPING(country) = 1 AS all_countries, GROUPING(mobile_brand) = 1 AS all_brands,
+       count(*) AS orders, sum(total_price_usd) AS sales_amount
+FROM global_orders GROUP BY CUBE (country, mobile_brand)"""
+
+QUARTER_OVER_QUARTER_GROWTH_SQL = _with_dated("""
+, q AS (SELECT country, year(d) * 4 + quarter(d) - 1 AS idx, coalesce(sum(total_price_usd), 0) AS sales
+        FROM dated WHERE d IS NOT NULL GROUP BY ALL)
+SELECT a.country, CAST(a.idx // 4 AS INTEGER) AS year, 'Q' || (a.idx % 4 + 1) AS quarter, a.sales,
+       b.sales AS previous_sales,
+       CASE WHEN b.sales IS NOT NULL AND b.sales != 0
+            THEN CAST(a.sales AS DOUBLE) / CAST(b.sales AS DOUBLE) - 1 END AS growth
+FROM q a LEFT JOIN q b ON a.country = b.country AND b.idx = a.idx - 1""")
+
+PRICE_BY_MODEL_QUARTER_SQL = _with_dated("""
+SELECT mobile_brand, mobile_model, CAST(year(d) AS INTEGER) AS year, 'Q' || quarter(d) AS quarter,
+       count(*) AS orders, min(price_per_unit_usd) AS min_price, max(price_per_unit_usd) AS max_price,
+       avg(CAST(price_per_unit_usd AS DOUBLE)) AS avg_price
+FROM dated WHERE mobile_brand IS NOT NULL AND price_per_unit_usd IS NOT NULL AND d IS NOT NULL
+GROUP BY ALL""")
+
+TOP_CUSTOMERS_BY_COUNTRY_SQL = _with_dated(f"""
+SELECT country, CAST(rank AS INTEGER) AS rank, customer_name, contact_number, orders, total_spend FROM (
+  SELECT *, row_number() OVER (PARTITION BY country ORDER BY total_spend DESC,
+                                customer_name ASC NULLS LAST, contact_number ASC NULLS LAST) AS rank
+  FROM (SELECT customer_name, contact_number, country, count(*) AS orders, sum(total_price_usd) AS total_spend
+        FROM dated GROUP BY ALL) WHERE total_spend IS NOT NULL)
+WHERE rank <= 10""")
+
+CUSTOMER_COHORTS_SQL = _with_dated("""
+, q AS (SELECT customer_name, contact_number, country, year(d) * 4 + quarter(d) - 1 AS qidx
+        FROM dated WHERE d IS NOT NULL),
+first AS (SELECT customer_name, contact_number, country, min(qidx) AS cohort FROM q GROUP BY ALL),
+active AS (SELECT DISTINCT customer_name, contact_number, country, qidx FROM q),
+sizes AS (SELECT country, cohort, count(*) AS cohort_size FROM first GROUP BY ALL)
+SELECT f.country, CAST(f.cohort // 4 AS INTEGER) AS cohort_year, 'Q' || (f.cohort % 4 + 1) AS cohort_quarter,
+       CAST(a.qidx - f.cohort AS INTEGER) AS quarters_since, count(*) AS active_customers,
+       any_value(s.cohort_size) AS cohort_size
+FROM active a
+JOIN first f ON a.customer_name IS NOT DISTINCT FROM f.customer_name
+            AND a.contact_number IS NOT DISTINCT FROM f.contact_number AND a.country IS NOT DISTINCT FROM f.country
+JOIN sizes s ON s.country IS NOT DISTINCT FROM f.country AND s.cohort = f.cohort
+GROUP BY f.country, f.cohort, a.qidx - f.cohort""")
+
+DELIVERED_REVENUE_BY_COUNTRY_QUARTER_SQL = _with_dated(f"""
+SELECT country, CAST(year(d) AS INTEGER) AS year, 'Q' || quarter(d) AS quarter, count(*) AS orders,
+       sum({_UNITS}) AS units, sum(total_price_usd) AS gross_sales, sum(order_amount_usd) AS net_sales
+FROM dated WHERE shipping_status = 'Delivered' GROUP BY ALL""")
+
+TAX_RATE_CHECK_SQL = global_orders_with() + """
+SELECT country, count(*) AS orders, min(rate) AS min_rate, max(rate) AS max_rate, avg(rate) AS avg_rate
+FROM (SELECT country, CAST(tax AS DOUBLE) / CAST(order_amount_usd AS DOUBLE) AS rate FROM global_orders
+      WHERE tax IS NOT NULL AND order_amount_usd > 0)
+GROUP BY ALL"""
+
+PAYMENT_FAILURE_RATE_SQL = global_orders_with() + """
+SELECT country, payment_provider, count(*) AS orders,
+       count(*) FILTER (WHERE lower(trim(payment_status)) = 'failed') AS failed,
+       count(*) FILTER (WHERE lower(trim(payment_status)) = 'failed') / count(*) AS failure_rate
+FROM global_orders GROUP BY ALL"""
+
+CROSS_COUNTRY_ORDER_IDS_SQL = global_orders_with() + """
+SELECT order_id, countries, CAST(len(countries) AS INTEGER) AS country_count
+FROM (SELECT order_id, list_sort(list_distinct(list(country))) AS countries FROM global_orders GROUP BY ALL)
+WHERE len(countries) >= 2"""
+
+CUSTOMER_NAME_VARIANTS_SQL = global_orders_with() + r"""
+SELECT normalized_name, contact_number, country, variants, CAST(len(variants) AS INTEGER) AS variant_count, orders
+FROM (SELECT lower(regexp_replace(regexp_replace(customer_name, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g'))
+               AS normalized_name, contact_number, country,
+             list_sort(list_distinct(list(customer_name))) AS variants, count(*) AS orders
+      FROM global_orders WHERE customer_name IS NOT NULL GROUP BY ALL)
+WHERE len(variants) >= 2"""

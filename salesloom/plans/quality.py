@@ -9,7 +9,9 @@ from salesloom import schemas
 from salesloom.plans import job
 from salesloom.functions import model_part_count, number_or_null, order_day
 from salesloom.operators.status import STATE_COLUMNS, latest_per_key
-from salesloom.plans.conform import AS_WRITTEN, CORRECTED, conformed_with_lineage, global_orders
+from salesloom.plans.conform import AS_WRITTEN, CORRECTED, conformed_with_lineage, global_orders, global_orders_with
+from salesloom.plans.marts import ORDER_DAY_SQL
+from salesloom.plans.raw import FEED_VALIDATION_SQL, LANDED_ROWS_CTE, VALIDATED_CTE
 from salesloom.plans.raw import accepted_rows, landed_rows, rejected_rows, with_reason
 from salesloom.sources import Landing, Warehouse, read_feed_france, read_feed_india, read_feed_usa
 from salesloom.sources.france import france_file_status, france_order_records as records_of_files
@@ -191,3 +193,96 @@ def as_written_comparison(spark: SparkSession, landing_dir: str) -> DataFrame:
     scripts' output: order counts, sales and tax on each side."""
     return compare_versions(global_orders(spark, landing_dir, CORRECTED),
                             global_orders(spark, landing_dir, AS_WRITTEN))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_RAW_WITH = "WITH " + LANDED_ROWS_CTE + "," + VALIDATED_CTE + "\n"
+_LANDED_DAY = ORDER_DAY_SQL
+
+MODEL_PART_COUNTS_SQL = _RAW_WITH + """
+SELECT feed, CAST(CASE WHEN mobile_model IS NOT NULL THEN len(string_split(mobile_model, '/')) END AS INTEGER) AS parts,
+       count(*) AS rows
+FROM accepted GROUP BY ALL"""
+
+REJECTED_ROWS_SUMMARY_SQL = _RAW_WITH + """
+SELECT feed, source_file, reason, count(*) AS rows FROM validated WHERE reason IS NOT NULL GROUP BY ALL"""
+
+LATE_ARRIVALS_SQL = _RAW_WITH + f""", dated AS (
+  SELECT feed, source_file, order_id, {_LANDED_DAY} AS order_date, landed_at,
+         CAST(timezone('UTC', landed_at) AS DATE) AS landed_day
+  FROM accepted)
+SELECT feed, source_file, order_id, order_date, landed_at,
+       CAST(date_diff('day', order_date, landed_day) AS INTEGER) AS days_late
+FROM dated WHERE order_date IS NOT NULL AND date_diff('day', order_date, landed_day) > 30"""
+
+AMOUNT_CONSISTENCY_CHECK_SQL = _RAW_WITH + """, nums AS (
+  SELECT feed, source_file, order_id,
+         CAST(CAST(trim(quantity) AS DECIMAL(38,4)) AS DECIMAL(18,4)) AS q,
+         CAST(CAST(trim(price_per_unit) AS DECIMAL(38,4)) AS DECIMAL(18,4)) AS p,
+         CAST(CAST(trim(total_price) AS DECIMAL(38,4)) AS DECIMAL(18,4)) AS t,
+         CAST(CAST(trim(order_amount) AS DECIMAL(38,4)) AS DECIMAL(18,4)) AS a,
+         CAST(CAST(trim(tax) AS DECIMAL(38,4)) AS DECIMAL(18,4)) AS x
+  FROM accepted),
+issues AS (
+  SELECT *, CASE
+    WHEN coalesce(q < 0, false) OR coalesce(p < 0, false) OR coalesce(t < 0, false)
+         OR coalesce(a < 0, false) OR coalesce(x < 0, false) THEN 'negative'
+    WHEN coalesce(q * p != t, false) THEN 'total_mismatch'
+    WHEN coalesce(a > t, false) THEN 'amount_above_total' END AS issue
+  FROM nums)
+SELECT feed, source_file, order_id, issue,
+       CASE WHEN issue = 'total_mismatch' THEN CAST(t - q * p AS DECIMAL(38,6)) END AS difference
+FROM issues WHERE issue IS NOT NULL"""
+
+DUPLICATE_ORDER_REPORT_SQL = global_orders_with() + f"""
+, versions AS (SELECT unique_order_id, count(*) AS versions
+               FROM (SELECT DISTINCT {", ".join(schemas.CONFORMED_COLUMNS)} FROM conformed) GROUP BY ALL)
+SELECT c.unique_order_id, any_value(c.country) AS country, count(*) AS row_count, any_value(v.versions) AS versions,
+       any_value(v.versions) > 1 AS conflicting, count(DISTINCT c.source_file) AS file_count
+FROM conformed c JOIN versions v USING (unique_order_id)
+GROUP BY c.unique_order_id HAVING count(*) >= 2"""
+
+ORDER_STATUS_CHANGES_SQL = global_orders_with() + """
+SELECT unique_order_id, statuses, CAST(len(statuses) AS INTEGER) AS status_count, first_landed_at, last_landed_at
+FROM (SELECT unique_order_id,
+             list_sort(list_distinct(list(shipping_status) FILTER (WHERE shipping_status IS NOT NULL))) AS statuses,
+             min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+      FROM conformed GROUP BY ALL)
+WHERE len(statuses) >= 2"""
+
+LATEST_ORDER_STATUS_SQL = global_orders_with() + """
+SELECT unique_order_id, country, shipping_status, payment_status, source_file, landed_at,
+       count(DISTINCT source_file) OVER (PARTITION BY unique_order_id) AS versions
+FROM conformed
+QUALIFY row_number() OVER (PARTITION BY unique_order_id ORDER BY landed_at DESC, source_file DESC,
+                           shipping_status ASC NULLS LAST, payment_status ASC NULLS LAST) = 1"""
+
+_MANIFEST_CTE = """
+manifest AS (
+  SELECT 'INDIA' AS feed, source_file, max(landed_at) AS landed_at, count(*) AS order_rows, true AS valid
+  FROM feed_india GROUP BY source_file
+  UNION ALL
+  SELECT 'USA', source_file, max(landed_at), count(*), true FROM feed_usa GROUP BY source_file
+  UNION ALL
+  SELECT 'FRANCE', source_file, landed_at,
+         CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'ARRAY' THEN json_array_length(body) END END,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END
+  FROM feed_france)"""
+
+LANDING_MANIFEST_SQL = "WITH " + _MANIFEST_CTE + "\nSELECT * FROM manifest"
+
+FEED_FRESHNESS_SQL = _RAW_WITH.rstrip() + "," + _MANIFEST_CTE + f"""
+SELECT m.feed, m.files, m.last_landed_at, l.latest_order_date
+FROM (SELECT feed, count(*) AS files, max(landed_at) AS last_landed_at FROM manifest GROUP BY feed) m
+LEFT JOIN (SELECT feed, max({ORDER_DAY_SQL}) AS latest_order_date FROM accepted GROUP BY feed) l USING (feed)"""
+
+FILE_RECONCILIATION_SQL = _RAW_WITH.rstrip() + "," + _MANIFEST_CTE + """,
+counts AS (SELECT source_file, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected_rows,
+                  count(*) FILTER (WHERE reason IS NULL) AS accepted_rows FROM validated GROUP BY source_file),
+firsts AS (SELECT source_file, count(*) AS first_seen_orders FROM (
+             SELECT feed || order_id AS k, arg_min(source_file, (landed_at, source_file)) AS source_file
+             FROM accepted GROUP BY k) GROUP BY source_file)
+SELECT m.feed, m.source_file, m.order_rows AS landed_rows, coalesce(c.rejected_rows, 0) AS rejected_rows,
+       coalesce(c.accepted_rows, 0) AS accepted_rows, coalesce(f.first_seen_orders, 0) AS first_seen_orders
+FROM manifest m LEFT JOIN counts c USING (source_file) LEFT JOIN firsts f USING (source_file)"""

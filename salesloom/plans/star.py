@@ -21,7 +21,7 @@ from salesloom.plans.conform import build_global_orders, global_orders, global_o
 from salesloom.sources import Landing, Warehouse
 from salesloom.sources.feeds import read_product_dim_prior
 
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 
 DIMENSIONS = {
     "dim_product": ("product_key", schemas.PRODUCT_ATTRS),

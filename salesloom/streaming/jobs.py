@@ -147,13 +147,14 @@ def start_daily_sales_watermark(spark: SparkSession, stream_dir: str, warehouse:
     conformed = records.transform(_conformed_stream)
     events = (conformed.select("country", order_day("order_date").alias("order_day"), "total_price_usd")
               .where(F.col("order_day").isNotNull())
-              .withColumn("event_time", F.col("order_day").cast("timestamp")))
+              .withColumn("event_time", F.timestamp_seconds(F.unix_date("order_day").cast("long") * 86400)))
     daily = (events.withWatermark("event_time", LATENESS)
              .groupBy("country", "event_time")
              .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_price_usd").alias("sales_amount")))
 
     def write_updates(df: DataFrame, batch_id: int) -> None:
-        updates = df.select("country", F.to_date("event_time").alias("order_day"), "orders",
+        day = F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / 86400).cast("int"))
+        updates = df.select("country", day.alias("order_day"), "orders",
                             F.coalesce("sales_amount", F.lit(0).cast(schemas.USD)).cast(schemas.USD)
                             .alias("sales_amount"), F.lit(batch_id).alias("batch_id"))
         warehouse.replace_partitions(updates, "streaming", DAILY_UPDATES, ["batch_id"])

@@ -95,9 +95,21 @@ def records_of(body: Column) -> Column:
     return parse_france_body(body)
 
 
+def spread_files(france: DataFrame) -> DataFrame:
+    """Spread France files over the cluster's cores before parsing.
+
+    A France table is few rows of long values, so its scan yields few
+    splits and the Python parse would run in one or two tasks; hashing the
+    files over ``defaultParallelism`` partitions (an explicit count, which
+    adaptive execution keeps) parses them in parallel.  The shuffle moves
+    only the France bodies."""
+    return france.repartition(france.sparkSession.sparkContext.defaultParallelism, "source_file")
+
+
 def france_order_records(france: DataFrame) -> DataFrame:
     """One text row per order object of every valid France body, with its
     file and 1-based position in the array."""
+    france = spread_files(france)
     exploded = france.select(
         "source_file", "landed_at",
         F.posexplode(records_of(F.col("body"))).alias("pos", "rec"),

@@ -345,7 +345,7 @@ def cross_country_order_ids(spark: SparkSession, landing_dir: str) -> DataFrame:
     return shared_order_ids(_orders(spark, landing_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL stating each result
 # DuckDB statements stating what the reports above return, over the landed
 # tables; built on the global-order chain of conform.global_orders_with.
 

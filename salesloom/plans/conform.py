@@ -7,11 +7,12 @@ amounts converted per country, a missing promotion code filled with
 per business key by a total order over the other columns.
 
 Conversion is described per country, so the corrected pipeline and the
-original scripts' behaviour differ only in configuration:
+earlier published computation differ only in configuration:
 
 * corrected: INDIA at 90.31 rupees per dollar, USA as landed, FRANCE at
   0.86 euros per dollar;
-* as written: the USA branch is built from the India rows at India's rate,
+* as written (the earlier computation, kept to explain figures published
+  from it): the USA branch is built from the India rows at India's rate,
   and France's tax is divided by India's rate.
 """
 
@@ -142,7 +143,7 @@ def global_orders_build(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 @job
 def global_orders_as_written(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The global order table as the original scripts compute it, with the
+    """The global order table as the earlier published computation made it, with the
     USA branch built from India's rows and France's tax divided by India's
     rate, for comparison with earlier published outputs."""
     return build_global_orders(spark, landing_dir, specs=AS_WRITTEN,
@@ -150,7 +151,7 @@ def global_orders_as_written(spark: SparkSession, landing_dir: str) -> DataFrame
                                quarantine="rejected_sales_order_as_written")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL stating each result
 
 def _usd_sql(col: str, units_per_dollar: str | None) -> str:
     """DuckDB expression converting an amount text to exact decimal(38,6)

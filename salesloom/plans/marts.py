@@ -106,7 +106,7 @@ def curated_marts_build(spark: SparkSession, landing_dir: str) -> DataFrame:
     return publish_marts(spark, orders, wh)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL stating each result
 
 ORDER_DAY_SQL = """CASE
   WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE)

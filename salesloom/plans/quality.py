@@ -189,13 +189,13 @@ def compare_versions(corrected: DataFrame, written: DataFrame) -> DataFrame:
 
 @job
 def as_written_comparison(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Per country, the corrected global orders against the original
+    """Per country, the corrected global orders against the earlier
     scripts' output: order counts, sales and tax on each side."""
     return compare_versions(global_orders(spark, landing_dir, CORRECTED),
                             global_orders(spark, landing_dir, AS_WRITTEN))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL stating each result
 
 _RAW_WITH = "WITH " + LANDED_ROWS_CTE + "," + VALIDATED_CTE + "\n"
 _LANDED_DAY = ORDER_DAY_SQL

@@ -185,7 +185,7 @@ def feed_validation(spark: SparkSession, landing_dir: str) -> DataFrame:
     return wh.overwrite(feed_validation_result(rows), "quarantine", "rejected_sales_order")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL stating each result
 # DuckDB statements over the landed tables (registered as views under their
 # names) that state what the jobs above return; tests compare the two.
 

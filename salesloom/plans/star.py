@@ -221,7 +221,7 @@ def sales_by_dimension(facts: DataFrame, dims: dict) -> DataFrame:
                  F.sum("total_price").cast(schemas.WHOLE).alias("total_price")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL stating each result
 
 FACT_ORPHANS_SQL = global_orders_with() + """
 SELECT unique_order_id,

@@ -1,4 +1,4 @@
-"""The global order pipeline against the DuckDB reference SQL."""
+"""The global order pipeline against DuckDB SQL stating the same results."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Load tracing and quality reports against the DuckDB reference SQL."""
+"""Load tracing and quality reports against DuckDB SQL stating the same results."""
 
 import pytest
 
@@ -21,5 +21,5 @@ REPORTS = [
 
 
 @pytest.mark.parametrize("name,sql", REPORTS, ids=[r[0] for r in REPORTS])
-def test_quality_report_matches_reference(spark, odd, name, sql):
+def test_quality_report_matches_duckdb(spark, odd, name, sql):
     assert_same(getattr(quality, name)(spark, odd), duck(odd), sql)

@@ -1,4 +1,4 @@
-"""Reports over the global orders against the DuckDB reference SQL."""
+"""Reports over the global orders against DuckDB SQL stating the same results."""
 
 import pytest
 
@@ -31,5 +31,5 @@ REPORTS = [
 
 
 @pytest.mark.parametrize("name,sql", REPORTS, ids=[r[0] for r in REPORTS])
-def test_report_matches_reference(spark, odd, name, sql):
+def test_report_matches_duckdb(spark, odd, name, sql):
     assert_same(getattr(analytics, name)(spark, odd), duck(odd), sql)

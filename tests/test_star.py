@@ -51,3 +51,13 @@ def test_product_merge_keeps_existing_keys(spark, sf01):
     # so they are inserted as new rows).
     sold = conform.global_orders(spark, sf01).select(*schemas.PRODUCT_ATTRS).distinct()
     assert sold.exceptAll(merged.select(*schemas.PRODUCT_ATTRS).distinct()).count() == 0
+
+
+def test_refresh_rerun_gives_same_counts(spark, sf001):
+    from salesloom.plans import refresh
+
+    first = {r.table_name: r.row_count for r in refresh.end_to_end_refresh(spark, sf001).collect()}
+    second = {r.table_name: r.row_count for r in refresh.end_to_end_refresh(spark, sf001).collect()}
+    assert first == second
+    assert len(first) == 16
+    assert first["global_sales_order"] == first["global_sales_order_deduped"]

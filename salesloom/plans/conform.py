@@ -129,9 +129,12 @@ def build_global_orders(spark: SparkSession, landing_dir: str, warehouse: Wareho
     wh = warehouse or Warehouse.of(spark)
     feeds = tuple(dict.fromkeys(spec.feed for spec in specs))
     landed = landed_rows_by_feed(spark, Landing(landing_dir), feeds)
-    wh.overwrite(feed_validation_result(union_all(landed.values())), "quarantine", quarantine)
     accepted = {feed: accepted_rows(rows) for feed, rows in landed.items()}
-    return wh.overwrite(deduplicate(conform(accepted, specs), insert_dts), "transformed", table)
+    _, orders = wh.overwrite_all([
+        (feed_validation_result(union_all(landed.values())), "quarantine", quarantine),
+        (deduplicate(conform(accepted, specs), insert_dts), "transformed", table),
+    ])
+    return orders
 
 
 @job

@@ -88,9 +88,9 @@ def sales_by_quarter(spark: SparkSession, landing_dir: str) -> DataFrame:
 def publish_marts(spark: SparkSession, orders: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write the four marts from ``orders``; one row per mart with its row
     count and sales total."""
+    tables = warehouse.overwrite_all([(MARTS[kind](orders), "curated", table) for kind, table in MART_TABLES.items()])
     results = []
-    for kind, table in MART_TABLES.items():
-        written = warehouse.overwrite(MARTS[kind](orders), "curated", table)
+    for (kind, table), written in zip(MART_TABLES.items(), tables):
         amount = "total_price_usd" if kind == "delivered" else "total_sales_amount"
         row = written.agg(F.count(F.lit(1)).alias("n"), F.sum(amount).alias("s")).first()
         results.append((table, row["n"], row["s"]))

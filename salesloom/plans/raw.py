@@ -151,12 +151,12 @@ def load_raw_tables(spark: SparkSession, landing: Landing, warehouse: Warehouse,
     """Replace the three raw tables with every landed record, and the bad
     France file list; returns the written tables."""
     stamp = insert_dts if insert_dts is not None else datetime.now(timezone.utc)
-    written = {}
-    for feed, rows in landed_rows_by_feed(spark, landing).items():
-        table = RAW_TABLES[feed]
-        warehouse.overwrite(raw_columns(rows, stamp), "raw", table, partition_by=["source_file"])
-        written[table] = read_raw_table(warehouse, feed)
-    written["bad_france_files"] = warehouse.overwrite(bad_france_files(spark, landing), "quarantine", "bad_france_files")
+    landed = landed_rows_by_feed(spark, landing)
+    writes = [(raw_columns(rows, stamp), "raw", RAW_TABLES[feed], ["source_file"]) for feed, rows in landed.items()]
+    writes.append((bad_france_files(spark, landing), "quarantine", "bad_france_files"))
+    results = warehouse.overwrite_all(writes)
+    written = {RAW_TABLES[feed]: read_raw_table(warehouse, feed) for feed in landed}
+    written["bad_france_files"] = results[-1]
     return written
 
 

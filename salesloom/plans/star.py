@@ -97,10 +97,9 @@ def build_star(spark: SparkSession, orders: DataFrame, warehouse: Warehouse) ->
     written = {}
     copy = warehouse.overwrite(deduped_copy_of(orders), "transformed", "global_sales_order_deduped")
     written["global_sales_order_deduped"] = copy
-    dims = {}
-    for name in DIMENSIONS:
-        dims[name] = warehouse.overwrite(dimension(copy, name), "curated", name)
-        written[name] = dims[name]
+    tables = warehouse.overwrite_all([(dimension(copy, name), "curated", name) for name in DIMENSIONS])
+    dims = dict(zip(DIMENSIONS, tables))
+    written.update(dims)
     joinable = {name: checked_broadcast(df) for name, df in dims.items()}
     written["fct_sales_order"] = warehouse.overwrite(fact(copy, joinable), "curated", "fct_sales_order")
     return written
@@ -175,7 +174,7 @@ def write_fact(orders: DataFrame, wh: Warehouse):
     """Write the four dimensions of ``orders`` (a written table, read once
     per dimension with only its columns), then the fact; returns the
     written fact and the joinable dimensions."""
-    dims = {name: wh.overwrite(dimension(orders, name), "curated", name) for name in DIMENSIONS}
+    dims = dict(zip(DIMENSIONS, wh.overwrite_all([(dimension(orders, n), "curated", n) for n in DIMENSIONS])))
     joinable = {name: checked_broadcast(df) for name, df in dims.items()}
     return wh.overwrite(fact(orders, joinable), "curated", "fct_sales_order"), joinable
 

@@ -12,6 +12,7 @@ filters into the scan.
 Parquet folders have no transactions: one writer per table at a time.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -62,6 +63,16 @@ class Warehouse:
         writer.parquet(self.path(layer, name))
         return self.read(layer, name)
 
+    def overwrite_all(self, writes: list) -> list:
+        """Write independent tables, given as (df, layer, name) or (df,
+        layer, name, partition_by), as concurrent Spark jobs, so a small
+        table's few tasks do not leave the cluster idle while it waits its
+        turn; returns the tables read back, in order.  The first failure
+        is raised."""
+        with ThreadPoolExecutor(max_workers=max(1, min(len(writes), 4))) as pool:
+            futures = [pool.submit(self.overwrite, *w) for w in writes]
+            return [f.result() for f in futures]
+
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         df.write.mode("append").parquet(self.path(layer, name))
 

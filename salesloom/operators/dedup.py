@@ -1,11 +1,18 @@
 """Keep one row per key.
 
-The survivor is the first row in a total order over the other columns,
-ascending with NULLs last, so the result never depends on partitioning or
-on which copy a task happens to see first.  Spark plans this as a shuffle
-on the key followed by a sort-based window with a group limit of one, and
-pushes a partial group limit ahead of the shuffle, so exact copies of a
-hot key are thinned out before they cross the network.
+The survivor is the first row in a total order over the other columns, so
+the result never depends on partitioning or on which copy a task happens
+to see first.
+
+``keep_first_ascending`` covers the common case of an ascending order with
+NULLs last.  It is an aggregation: ``min`` over a struct of (is-NULL flag,
+value) pairs, which orders field by field exactly as the sort would.  Spark
+computes it with a partial aggregate on each task before the shuffle on the
+key, so exact and near copies of a hot key collapse map-side, and rows are
+only ever sorted by the key, not by the whole survivor order.
+
+``keep_first`` takes any sort items (descending ones included) and plans
+a shuffle on the key and a window with a group limit of one.
 """
 
 from pyspark.sql import DataFrame
@@ -18,3 +25,18 @@ def keep_first(df: DataFrame, keys: list[str], order: list[str], rank_col: str =
     items = [o if " " in o.strip() else f"{o} ASC NULLS LAST" for o in order]
     rank = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(items)})")
     return df.withColumn(rank_col, rank).where(F.col(rank_col) == 1).drop(rank_col)
+
+
+def keep_first_ascending(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One row per ``keys``: the first by the ``order`` columns, ascending
+    with NULLs last; any other columns break remaining ties the same way."""
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    fields = []
+    for i, c in enumerate(order):
+        fields += [f"{c} IS NULL AS n{i}", f"{c} AS v{i}"]
+    fields += [f"{c} AS r{j}" for j, c in enumerate(rest)]
+    first = df.groupBy(*keys).agg(F.expr(f"min(struct({', '.join(fields)}))").alias("_first"))
+    out = {k: k for k in keys}
+    out.update({c: f"_first.v{i} AS {c}" for i, c in enumerate(order)})
+    out.update({c: f"_first.r{j} AS {c}" for j, c in enumerate(rest)})
+    return first.selectExpr(*[out[c] for c in df.columns])

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from salesloom import schemas
 from salesloom.plans import job
 from salesloom.functions import to_usd_sql
-from salesloom.operators.dedup import keep_first
+from salesloom.operators.dedup import keep_first_ascending
 from salesloom.plans.raw import accepted_rows, feed_validation_result, landed_rows_by_feed, union_all
 from salesloom.sources import Landing, Warehouse
 
@@ -104,7 +104,7 @@ def deduplicate(conformed: DataFrame, insert_dts=None) -> DataFrame:
     columns in table order, ascending, NULLs last; stamped with the run
     time."""
     stamp = F.current_timestamp() if insert_dts is None else F.lit(insert_dts).cast("timestamp")
-    survivors = keep_first(conformed, ["unique_order_id"], schemas.SURVIVOR_ORDER)
+    survivors = keep_first_ascending(conformed, ["unique_order_id"], schemas.SURVIVOR_ORDER)
     return survivors.withColumn("insert_dts", stamp).select(*schemas.GLOBAL_COLUMNS)
 
 

@@ -4,9 +4,12 @@ schema and the marts, each stage reading the tables the previous one wrote.
 
 Every stage replaces its tables, so a rerun on unchanged input rewrites
 the same contents (surrogate keys and load times aside) and never doubles
-rows.  A failing stage raises, and later stages are not written.
+rows.  A failing stage raises, and later stages are not written; the star
+schema and the marts, which depend only on the global orders, run
+concurrently.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +42,13 @@ def refresh(spark: SparkSession, landing: Landing, warehouse: Warehouse) -> list
     transformed = transform_raw_tables(spark, raw, warehouse, run_ts)
     counts += [(name, df.count()) for name, df in transformed.items()]
     orders = transformed["global_sales_order"]
-    counts += [(name, df.count()) for name, df in build_star(spark, orders, warehouse).items()]
-    counts += [(r.mart, r.row_count) for r in publish_marts(spark, orders, warehouse).collect()]
+    # The star schema and the marts both read only the written global
+    # orders, so they run side by side as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        star = pool.submit(build_star, spark, orders, warehouse)
+        marts = pool.submit(publish_marts, spark, orders, warehouse)
+        counts += [(name, df.count()) for name, df in star.result().items()]
+        counts += [(r.mart, r.row_count) for r in marts.result().collect()]
     return counts
 
 

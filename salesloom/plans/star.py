@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesloom import schemas
 from salesloom.plans import job
-from salesloom.operators.dedup import keep_first
+from salesloom.operators.dedup import keep_first_ascending
 from salesloom.operators.keys import distinct_members, merge_insert_only, with_surrogate_key
 from salesloom.plans.conform import build_global_orders, global_orders, global_orders_with
 from salesloom.sources import Landing, Warehouse
@@ -41,7 +41,7 @@ ATTRIBUTE_GROUPS = [
 def deduped_copy_of(orders: DataFrame) -> DataFrame:
     """One row per unique_order_id, all 23 columns as they are.  On the
     global orders (already one row per key) this keeps every row."""
-    return keep_first(orders, ["unique_order_id"], schemas.SURVIVOR_ORDER).select(*schemas.GLOBAL_COLUMNS)
+    return keep_first_ascending(orders, ["unique_order_id"], schemas.SURVIVOR_ORDER).select(*schemas.GLOBAL_COLUMNS)
 
 
 def dimension(orders: DataFrame, name: str) -> DataFrame:

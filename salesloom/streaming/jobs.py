@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from salesloom import schemas
 from salesloom.functions import order_day
-from salesloom.operators.dedup import keep_first
+from salesloom.operators.dedup import keep_first, keep_first_ascending
 from salesloom.operators.status import LATEST_FIRST, STATE_COLUMNS, latest_per_key
 from salesloom.plans.conform import CORRECTED, conform
 from salesloom.plans.raw import RAW_TABLES, accepted_rows, raw_columns, read_raw_table, union_all
@@ -79,7 +79,7 @@ def emit_batch(warehouse: Warehouse, records: DataFrame, batch_id: int) -> DataF
     batch: per key, the first file of this batch (landed_at, then
     source_file) and in it the survivor row.  Returns the emitted rows."""
     rows = _conformed(records)
-    first = keep_first(rows, ["unique_order_id"], ["landed_at", "source_file", *schemas.SURVIVOR_ORDER])
+    first = keep_first_ascending(rows, ["unique_order_id"], ["landed_at", "source_file", *schemas.SURVIVOR_ORDER])
     first = first.persist()
     if warehouse.exists("streaming", EMITTED):
         keys = first.select("unique_order_id")

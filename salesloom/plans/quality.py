@@ -9,7 +9,10 @@ from salesloom import schemas
 from salesloom.plans import job
 from salesloom.functions import model_part_count, number_or_null, order_day
 from salesloom.operators.status import STATE_COLUMNS, latest_per_key
-from salesloom.plans.conform import AS_WRITTEN, CORRECTED, conformed_with_lineage, global_orders, global_orders_with
+from salesloom.plans.conform import (
+    AS_WRITTEN, CORRECTED, GLOBAL_ORDERS_CTE, conformed_cte, conformed_with_lineage, global_orders,
+    global_orders_with,
+)
 from salesloom.plans.marts import ORDER_DAY_SQL
 from salesloom.plans.raw import FEED_VALIDATION_SQL, LANDED_ROWS_CTE, VALIDATED_CTE
 from salesloom.plans.raw import accepted_rows, landed_rows, rejected_rows, with_reason
@@ -286,3 +289,19 @@ firsts AS (SELECT source_file, count(*) AS first_seen_orders FROM (
 SELECT m.feed, m.source_file, m.order_rows AS landed_rows, coalesce(c.rejected_rows, 0) AS rejected_rows,
        coalesce(c.accepted_rows, 0) AS accepted_rows, coalesce(f.first_seen_orders, 0) AS first_seen_orders
 FROM manifest m LEFT JOIN counts c USING (source_file) LEFT JOIN firsts f USING (source_file)"""
+
+_WRITTEN_CHAIN = (
+    conformed_cte(AS_WRITTEN).replace("\nconformed AS (", "\nconformed_written AS (", 1) + "," +
+    GLOBAL_ORDERS_CTE.replace("\nglobal_orders AS (", "\nglobal_orders_written AS (", 1)
+    .replace("FROM conformed)", "FROM conformed_written)", 1)
+)
+
+AS_WRITTEN_COMPARISON_SQL = global_orders_with(_WRITTEN_CHAIN) + """
+, c AS (SELECT country, count(*) AS n, sum(total_price_usd) AS sales, sum(tax) AS tax
+        FROM global_orders GROUP BY country),
+w AS (SELECT country, count(*) AS n, sum(total_price_usd) AS sales, sum(tax) AS tax
+      FROM global_orders_written GROUP BY country)
+SELECT coalesce(c.country, w.country) AS country, coalesce(c.n, 0) AS corrected_orders,
+       coalesce(w.n, 0) AS written_orders, c.sales AS corrected_sales, w.sales AS written_sales,
+       c.tax AS corrected_tax, w.tax AS written_tax
+FROM c FULL OUTER JOIN w ON c.country = w.country"""

@@ -17,6 +17,7 @@ REPORTS = [
     ("landing_manifest", quality.LANDING_MANIFEST_SQL),
     ("feed_freshness", quality.FEED_FRESHNESS_SQL),
     ("file_reconciliation", quality.FILE_RECONCILIATION_SQL),
+    ("as_written_comparison", quality.AS_WRITTEN_COMPARISON_SQL),
 ]
 
 

@@ -3,7 +3,6 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from salesloom import schemas
 from salesloom.plans import raw

@@ -27,7 +27,7 @@ from salesloom.llm.batches import table, text_chunks, utf8
 
 WORD_END = "</w>"
 PIECE = regex.compile(r"\p{L}+|'(?:s|t|re|ve|m|ll|d)|\p{N}|[^\s\p{L}\p{N}]+")
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 NEVER = np.iinfo(np.int32).max
 
 
@@ -71,6 +71,10 @@ class Vocabulary:
             self._reach[token[:2]] = max(body, self._reach.get(token[:2], 1))
         self._symbol = str.maketrans({chr(b): s for b, s in enumerate(byte_symbols())})
 
+    def pieces(self, text: str) -> list[str]:
+        # A capital sigma has one lower-case form here, wherever it stands.
+        return PIECE.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+
     def symbols(self, word: str) -> str:
         return word.encode("utf-8", "replace").decode("latin-1").translate(self._symbol)
 
@@ -171,9 +175,12 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes texts, remembering the tokens of words it has met."""
+    """Encodes texts, remembering the tokens of words it has met.
+
+    A vocabulary gives its ``special`` tokens, the ``pieces`` of a text that
+    are encoded on their own, and ``encode_words`` for such pieces."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary):
         self.vocabulary = vocabulary
         names = sorted(vocabulary.special, key=len, reverse=True)
         self._special = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
@@ -195,13 +202,9 @@ class Encoder:
         """The words of a text.  A special token's string is one piece of
         its own, told from words by a leading space."""
         if self._special and "<" in text and len(parts := self._special.split(text)) > 1:
-            return [w for i, part in enumerate(parts) for w in ([" " + part] if i % 2 else self._words(part))]
-        return self._words(text)
-
-    @staticmethod
-    def _words(text: str) -> list[str]:
-        # A capital sigma has one lower-case form here, wherever it stands.
-        return PIECE.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+            return [w for i, part in enumerate(parts)
+                    for w in ([" " + part] if i % 2 else self.vocabulary.pieces(part))]
+        return self.vocabulary.pieces(text)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All tokens of the texts, and the offsets where each text's begin
@@ -214,7 +217,8 @@ class Encoder:
             self._remember(new, self.vocabulary.encode_words(new))
         total = sum(map(len, pieces))
         word = np.fromiter(map(self._known.__getitem__, chain.from_iterable(pieces)), np.int64, total)
-        tokens, ends = np.frombuffer(self._tokens, np.int32) if self._tokens else np.zeros(0, np.int32), np.frombuffer(self._ends, np.int64)
+        tokens = np.frombuffer(self._tokens, np.int32) if self._tokens else np.zeros(0, np.int32)
+        ends = np.frombuffer(self._ends, np.int64)
         first, length = ends[word], ends[word + 1] - ends[word]
         upto = np.concatenate([[0], np.cumsum(length)])
         found = tokens[np.arange(upto[-1]) + np.repeat(first - upto[:-1], length)]

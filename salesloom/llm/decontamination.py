@@ -233,7 +233,9 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
                 yield pa.StructArray.from_arrays([pa.array(cut, pa.string()), pa.array(coverage, pa.float64())],
                                                  names=["text", "coverage"])
 
-        marked = docs.withColumn("_clean", cleaned(utf8("text"))).where(F.col("_clean.coverage") <= max_coverage)
+        # Else the filter and the new columns would each clean the texts.
+        once = cleaned.asNondeterministic()
+        marked = docs.withColumn("_clean", once(utf8("text"))).where(F.col("_clean.coverage") <= max_coverage)
         text = F.coalesce("_clean.text", "text")
         new = {"text": text} | ({"n_chars": F.when(F.col("_clean.text").isNull(), F.col("n_chars"))
                                  .otherwise(F.length("_clean.text").cast(docs.schema["n_chars"].dataType))}

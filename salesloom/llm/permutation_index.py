@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesloom.llm.batches import table
+from salesloom.llm.batches import sample_rows, table
 from salesloom.sources.warehouse import checkpoint_root
 
 PIVOTS = 256
@@ -89,9 +89,10 @@ def nearest(vectors: DataFrame, is_query, neighbours: int = 10) -> DataFrame:
     same = Window.partitionBy("embedding").orderBy("vec_id")
     entries = (rows.withColumn("nth", F.row_number().over(same)).where(F.col("nth") <= neighbours + 1)
                .groupBy("embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")))
-    drawn = rows.select("embedding").orderBy(F.xxhash64("embedding"), "vec_id").limit(4 * PIVOTS).distinct().collect()
+    total = rows.count()
+    drawn = sample_rows(rows.select("embedding"), 4 * PIVOTS, total).distinct().collect()
     pivots = np.array(sorted(r.embedding for r in drawn)[::max(1, len(drawn) // PIVOTS)][:PIVOTS])
-    shards = rows.count() // SHARD_VECTORS + 1
+    shards = total // SHARD_VECTORS + 1
     blocks = queries.count() // QUERY_BLOCK + 1
 
     def search(shard: pa.Table, asked: pa.Table) -> pa.Table:

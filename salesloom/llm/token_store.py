@@ -224,7 +224,7 @@ def read_tokens(files: DataFrame, folder: str) -> DataFrame:
                         "tokens": pa.array([tokens[4 * a:4 * b] for a, b in zip(upto, upto[1:])], pa.binary())})
                     start, done, held = start + upto[-1], done + whole, held[upto[-1]:]
 
-    return files.repartition("file").mapInArrow(read, "doc_id long, start long, tokens binary")
+    return files.repartition(max(1, files.count())).mapInArrow(read, "doc_id long, start long, tokens binary")
 
 
 def stored_documents(spark: SparkSession, landing_dir: str) -> DataFrame:

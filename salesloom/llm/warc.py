@@ -179,7 +179,7 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                                                      [c.split()[0] for c in schema.split(", ")])
 
     archives = index.select("archive").distinct()
-    return archives.repartition("archive").mapInArrow(read, schema)
+    return archives.repartition(max(1, archives.count())).mapInArrow(read, schema)
 
 
 def _page(headers: dict[str, str], block: bytes) -> tuple:

@@ -15,7 +15,7 @@ import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -180,8 +180,8 @@ class Encoder:
     A vocabulary gives its ``special`` tokens, the ``pieces`` of a text that
     are encoded on their own, and ``encode_words`` for such pieces."""
 
-    def __init__(self, vocabulary):
-        self.vocabulary = vocabulary
+    def __init__(self, vocabulary, remembered: int = REMEMBERED_WORDS):
+        self.vocabulary, self.remembered = vocabulary, remembered
         names = sorted(vocabulary.special, key=len, reverse=True)
         self._special = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
         self._forget()
@@ -193,10 +193,9 @@ class Encoder:
             self._remember([" " + name], [[token]])
 
     def _remember(self, words: list[str], tokens: list[list[int]]) -> None:
-        for word, found in zip(words, tokens):
-            self._known[word] = len(self._ends) - 1
-            self._tokens.extend(found)
-            self._ends.append(len(self._tokens))
+        self._known.update(zip(words, count(len(self._ends) - 1)))
+        self._ends.extend(islice(accumulate(map(len, tokens), initial=len(self._tokens)), 1, None))
+        self._tokens.extend(chain.from_iterable(tokens))
 
     def _pieces(self, text: str) -> list[str]:
         """The words of a text.  A special token's string is one piece of
@@ -209,7 +208,7 @@ class Encoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All tokens of the texts, and the offsets where each text's begin
         and the last ends."""
-        if len(self._known) > REMEMBERED_WORDS:
+        if len(self._known) > self.remembered:
             self._forget()
         pieces = [self._pieces(t) for t in texts]
         new = list(set().union(*pieces).difference(self._known))

@@ -9,6 +9,7 @@ so blocks can be decoded side by side or one alone.
 """
 
 import json
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -29,14 +30,22 @@ from salesloom.llm.files import new_file, new_folder, open_file
 
 END_OF_TEXT = 2
 FILE_TOKENS = 1 << 22
-BLOCK_TOKENS = 1 << 18
-LANES = 1024
+BLOCK_TOKENS = 1 << 19
+LANES = 2048
 SCALE_BITS = 18
 LOW_BITS = 31
 MAGIC = b"TOKENS01"
 
-# The pieces that a byte-level vocabulary encodes on their own.
+REMEMBERED_WORDS = 1_000_000
+
+
+# The pieces that a byte-level vocabulary encodes on their own: letters,
+# digits or other signs, each with a space before, the endings of English
+# contractions, and white space.  ASCII texts have a pattern of their own,
+# which is faster.
 PIECE = regex.compile(r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+ASCII_PIECE = re.compile(r" ?[A-Za-z]+|'(?:s|t|re|ve|m|ll|d)| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+"
+                         r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 
 
 class ByteLevel:
@@ -48,17 +57,17 @@ class ByteLevel:
         self.special = {t.content: i for i, t in self._tokenizer.get_added_tokens_decoder().items()}
 
     def pieces(self, text: str) -> list[str]:
-        return PIECE.findall(text)
+        return (ASCII_PIECE if text.isascii() else PIECE).findall(text)
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
-        tokenize = self._tokenizer.model.tokenize
-        return [[t.id for t in tokenize(w.encode("utf-8", "replace").decode("latin-1").translate(self._symbol))]
-                for w in words]
+        # The byte 0xFF stands in no UTF-8 text, so it can part the words.
+        joined = "\udcff".join(words).encode("utf-8", "surrogateescape").decode("latin-1").translate(self._symbol)
+        return [[t.id for t in tokens] for tokens in map(self._tokenizer.model.tokenize, joined.split("\xff"))]
 
 
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> Encoder:
-    return Encoder(ByteLevel(definition))
+    return Encoder(ByteLevel(definition), REMEMBERED_WORDS)
 
 
 class Frequencies:
@@ -87,7 +96,9 @@ class Frequencies:
 
     def encode(self, tokens: np.ndarray) -> bytes:
         """The lanes' last states, then the 32-bit words in reading order."""
-        ranks = np.searchsorted(self.symbols, tokens)
+        rank_of = np.zeros(self.symbols[-1] + 1, np.int32)
+        rank_of[self.symbols] = np.arange(len(self.symbols))
+        ranks = rank_of[tokens]
         states, words = np.full(LANES, 1 << LOW_BITS, np.uint64), []
         for start in range((len(ranks) - 1) // LANES * LANES, -1, -LANES):
             rank = ranks[start:start + LANES]
@@ -95,15 +106,15 @@ class Frequencies:
             full = state >= share << np.uint64(32 + LOW_BITS - SCALE_BITS)
             words.append(state[full].astype("<u4"))
             state = np.where(full, state >> np.uint64(32), state)
-            whole, rest = np.divmod(state, share)
-            states[:len(rank)] = (whole << np.uint64(SCALE_BITS)) + rest + self._start[rank]
+            whole = state // share
+            states[:len(rank)] = (whole << np.uint64(SCALE_BITS)) + state - whole * share + self._start[rank]
         return states.astype("<u8").tobytes() + b"".join(w.tobytes() for w in reversed(words))
 
     def decode(self, coded: bytes, length: int) -> np.ndarray:
         states = np.frombuffer(coded, "<u8", LANES).copy()
         words, at = np.frombuffer(coded, "<u4", offset=8 * LANES).astype(np.uint64), 0
-        slots = np.repeat(np.arange(len(self.shares)), self.shares)
-        ranks = np.empty(length, np.int64)
+        slots = np.repeat(np.arange(len(self.shares), dtype=np.int32), self.shares)
+        ranks = np.empty(length, np.int32)
         for start in range(0, length, LANES):
             state = states[:min(LANES, length - start)]
             slot = state & np.uint64((1 << SCALE_BITS) - 1)

@@ -36,16 +36,17 @@ SCALE_BITS = 18
 LOW_BITS = 31
 MAGIC = b"TOKENS01"
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 
 
 # The pieces that a byte-level vocabulary encodes on their own: letters,
 # digits or other signs, each with a space before, the endings of English
-# contractions, and white space.  ASCII texts have a pattern of their own,
-# which is faster.
+# contractions, and white space.  Texts in Latin-1 have a pattern of their
+# own, which is faster.
 PIECE = regex.compile(r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-ASCII_PIECE = re.compile(r" ?[A-Za-z]+|'(?:s|t|re|ve|m|ll|d)| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+"
-                         r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
+_LETTER, _NUMERAL, _SPACE = r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", r"0-9\xb2\xb3\xb9\xbc-\xbe", r"\t-\r \x85\xa0"
+LATIN_PIECE = re.compile(rf" ?[{_LETTER}]+|'(?:s|t|re|ve|m|ll|d)| ?[{_NUMERAL}]+| ?[^{_SPACE}{_LETTER}{_NUMERAL}]+"
+                         rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
 class ByteLevel:
@@ -57,7 +58,11 @@ class ByteLevel:
         self.special = {t.content: i for i, t in self._tokenizer.get_added_tokens_decoder().items()}
 
     def pieces(self, text: str) -> list[str]:
-        return (ASCII_PIECE if text.isascii() else PIECE).findall(text)
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return PIECE.findall(text)
+        return LATIN_PIECE.findall(text)
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         # The byte 0xFF stands in no UTF-8 text, so it can part the words.

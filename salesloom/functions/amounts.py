@@ -14,7 +14,9 @@ so a whole row of expressions is handed to Spark in one call.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PLAIN_NUMBER = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+# A closing ``$`` also matches before a last line break, so the pattern rules
+# out any other character behind the number.
+PLAIN_NUMBER = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)(?![^0-9.])$"
 
 
 def is_plain_number_sql(c: str) -> str:

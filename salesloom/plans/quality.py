@@ -114,8 +114,10 @@ def late_arrivals(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def amount_issues(rows: DataFrame) -> DataFrame:
-    q, p, t, a, tx = (number_or_null(c, 4).cast("decimal(18,4)") for c in
-                      ("quantity", "price_per_unit", "total_price", "order_amount", "tax"))
+    # These widths keep the product of quantity and price exact.
+    q = number_or_null("quantity", 4).try_cast("decimal(14,4)")
+    p, t, a, tx = (number_or_null(c, 6).try_cast("decimal(24,6)") for c in
+                   ("price_per_unit", "total_price", "order_amount", "tax"))
     negative = F.lit(False)
     for v in (q, p, t, a, tx):
         negative = negative | F.coalesce(v < 0, F.lit(False))

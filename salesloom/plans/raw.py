@@ -152,19 +152,17 @@ def load_raw_tables(spark: SparkSession, landing: Landing, warehouse: Warehouse,
     France file list; returns the written tables."""
     stamp = insert_dts if insert_dts is not None else datetime.now(timezone.utc)
     landed = landed_rows_by_feed(spark, landing)
-    writes = [(raw_columns(rows, stamp), "raw", RAW_TABLES[feed], ["source_file"]) for feed, rows in landed.items()]
+    writes = [(raw_columns(rows, stamp), "raw", RAW_TABLES[feed]) for feed, rows in landed.items()]
     writes.append((bad_france_files(spark, landing), "quarantine", "bad_france_files"))
     results = warehouse.overwrite_all(writes)
-    written = {RAW_TABLES[feed]: read_raw_table(warehouse, feed) for feed in landed}
-    written["bad_france_files"] = results[-1]
-    return written
+    return dict(zip([*(RAW_TABLES[feed] for feed in landed), "bad_france_files"], results))
 
 
 def read_raw_table(warehouse: Warehouse, feed: str) -> DataFrame:
-    """A raw table in the raw layout.  Raw tables are partitioned by
-    ``source_file``, one folder per landed file, so a file's rows can be
-    replaced without touching the others."""
-    return warehouse.read("raw", RAW_TABLES[feed]).select(*schemas.RAW_COLUMNS)
+    """A raw table in the raw layout: text as it landed, also where a file's
+    name looks like a number, and the load time."""
+    columns = ", ".join(f"{c} {'timestamp' if c == 'insert_dts' else 'string'}" for c in schemas.RAW_COLUMNS)
+    return warehouse.spark.read.schema(columns).parquet(warehouse.current("raw", RAW_TABLES[feed])).select(*schemas.RAW_COLUMNS)
 
 
 @job
@@ -258,36 +256,52 @@ def landed_files(spark: SparkSession, landing: Landing) -> DataFrame:
 
 
 def load_new_files(spark: SparkSession, landing: Landing, warehouse: Warehouse, insert_dts=None) -> DataFrame:
-    """Load every landed file the warehouse load log does not mark ``done``.
+    """Load every landed file the warehouse load log does not mark ``done``,
+    and files marked so whose rows the raw tables lack.
 
-    Files logged only ``started`` were cut off mid-load: their partitions
-    are overwritten, so rows are replaced, never doubled; files never
-    logged are added.  Each file is logged ``started`` before and ``done``
-    after the write.  Returns the rows this run added."""
+    Each file is logged ``started`` before and ``done`` after the write.
+    New files are added to the raw tables; a table that holds rows of a file
+    cut off mid-load is rewritten without them, so rows are never doubled.
+    Returns the rows of the files that were not done."""
     stamp = insert_dts if insert_dts is not None else datetime.now(timezone.utc)
     log = warehouse.read("raw", "load_log")
-    done = log.where(F.col("status") == "done").select("source_file").distinct()
-    pending = landed_files(spark, landing).join(done, "source_file", "left_anti")
-    pending = warehouse.overwrite(pending, "raw", "load_pending")
+    done = log.where(F.col("status") == "done").select("source_file", F.lit(True).alias("done")).distinct()
+    held = {feed: read_raw_table(warehouse, feed).select("source_file").distinct()
+            for feed in RAW_TABLES if warehouse.exists("raw", RAW_TABLES[feed])}
+    loaded = union_all([spark.createDataFrame([], "source_file string"), *held.values()]).withColumn("held", F.lit(True))
+    pending = warehouse.overwrite(
+        landed_files(spark, landing).join(done, "source_file", "left").join(loaded, "source_file", "left")
+        .where("done IS NULL OR held IS NULL"), "raw", "load_pending")
     warehouse.append(pending.select("source_file", "feed", F.lit("started").alias("status"),
                                     F.lit(stamp).cast("timestamp").alias("logged_at")), "raw", "load_log")
+    added = []
     for feed, rows in landed_rows_by_feed(spark, landing).items():
-        todo = rows.join(pending.where(F.col("feed") == feed.lower()).select("source_file"), "source_file", "left_semi")
-        warehouse.replace_partitions(raw_columns(todo, stamp), "raw", RAW_TABLES[feed], ["source_file"])
+        files = pending.where(F.col("feed") == feed.lower())
+        todo = raw_columns(rows.join(files.select("source_file"), "source_file", "left_semi"), stamp)
+        if feed not in held:
+            warehouse.overwrite(todo, "raw", RAW_TABLES[feed])
+        elif files.where("held").limit(1).count():
+            kept = read_raw_table(warehouse, feed).join(files.select("source_file"), "source_file", "left_anti")
+            warehouse.overwrite(kept.select(*todo.columns).unionByName(todo), "raw", RAW_TABLES[feed])
+        else:
+            warehouse.append(todo, "raw", RAW_TABLES[feed])
+        added.append(read_raw_table(warehouse, feed).join(
+            files.where("done IS NULL").select("source_file"), "source_file", "left_semi"))
     warehouse.append(pending.select("source_file", "feed", F.lit("done").alias("status"),
                                     F.current_timestamp().alias("logged_at")), "raw", "load_log")
-    added = union_all(read_raw_table(warehouse, feed) for feed in RAW_TABLES)
-    return added.join(pending.select("source_file"), "source_file", "left_semi").select(*schemas.RAW_COLUMNS)
+    return union_all(added).select(*schemas.RAW_COLUMNS)
 
 
 @job
 def incremental_raw_load(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Restart the raw load after a stop: copy the landing's load log (the
-    record of earlier runs) into the warehouse, then load only the landed
-    files it does not mark done, replacing rows of partly loaded files."""
+    """Restart the raw load after a stop and return the rows it adds.  A
+    warehouse without a load log starts from the landing's (the record of
+    earlier runs); then only landed files not marked done are loaded,
+    replacing rows of partly loaded files."""
     from salesloom.sources.feeds import read_load_log
 
     landing = Landing(landing_dir)
     wh = Warehouse.of(spark)
-    wh.overwrite(read_load_log(spark, landing).select(*LOG_COLUMNS), "raw", "load_log")
+    if not wh.exists("raw", "load_log"):
+        wh.overwrite(read_load_log(spark, landing).select(*LOG_COLUMNS), "raw", "load_log")
     return load_new_files(spark, landing, wh)

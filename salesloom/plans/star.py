@@ -4,10 +4,10 @@ dimensions with surrogate keys, and the sales fact.
 Each dimension is rebuilt from empty on every run and written before the
 fact reads it.  The fact swaps attributes for keys through four inner
 equi-joins by plain equality, so an order with a NULL attribute matches no
-member and is left out (it is listed by ``fact_orphans``).  Dimensions
-whose written row count is within ``BROADCAST_MAX_ROWS`` are broadcast;
-larger ones (customers grow with the data) are joined by shuffle, where
-adaptive execution splits the partition of a hot customer.
+member and is left out (it is listed by ``fact_orphans``).  Adaptive
+execution broadcasts a dimension by its size in bytes; larger ones
+(customers grow with the data) are joined by shuffle, where it splits the
+partition of a hot customer.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,8 +21,6 @@ from salesloom.plans.conform import build_global_orders, global_orders, global_o
 from salesloom.sources import Landing, Warehouse
 from salesloom.sources.feeds import read_product_dim_prior
 
-BROADCAST_MAX_ROWS = 1_000_000
-
 DIMENSIONS = {
     "dim_product": ("product_key", schemas.PRODUCT_ATTRS),
     "dim_customer": ("customer_key", schemas.CUSTOMER_ATTRS),
@@ -49,12 +47,6 @@ def dimension(orders: DataFrame, name: str) -> DataFrame:
     return with_surrogate_key(distinct_members(orders, attrs), key)
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its row count is within
-    ``max_rows``; callers pass written tables, where the count is cheap."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def _not_null_key(c: str) -> Column:
     return F.when(F.col(c).isNull(), F.raise_error(F.lit(f"fact load: {c} is NULL"))).otherwise(F.col(c))
 
@@ -100,8 +92,7 @@ def build_star(spark: SparkSession, orders: DataFrame, warehouse: Warehouse) ->
     tables = warehouse.overwrite_all([(dimension(copy, name), "curated", name) for name in DIMENSIONS])
     dims = dict(zip(DIMENSIONS, tables))
     written.update(dims)
-    joinable = {name: checked_broadcast(df) for name, df in dims.items()}
-    written["fct_sales_order"] = warehouse.overwrite(fact(copy, joinable), "curated", "fct_sales_order")
+    written["fct_sales_order"] = warehouse.overwrite(fact(copy, dims), "curated", "fct_sales_order")
     return written
 
 
@@ -173,10 +164,9 @@ def fact_sales_order(spark: SparkSession, landing_dir: str) -> DataFrame:
 def write_fact(orders: DataFrame, wh: Warehouse):
     """Write the four dimensions of ``orders`` (a written table, read once
     per dimension with only its columns), then the fact; returns the
-    written fact and the joinable dimensions."""
+    written fact and dimensions."""
     dims = dict(zip(DIMENSIONS, wh.overwrite_all([(dimension(orders, n), "curated", n) for n in DIMENSIONS])))
-    joinable = {name: checked_broadcast(df) for name, df in dims.items()}
-    return wh.overwrite(fact(orders, joinable), "curated", "fct_sales_order"), joinable
+    return wh.overwrite(fact(orders, dims), "curated", "fct_sales_order"), dims
 
 
 @job
@@ -192,12 +182,10 @@ def product_dim_merge(spark: SparkSession, landing_dir: str) -> DataFrame:
     existing key; existing rows and keys never change."""
     wh = Warehouse.of(spark)
     prior = read_product_dim_prior(spark, Landing(landing_dir)).select("product_key", *schemas.PRODUCT_ATTRS)
-    target = wh.overwrite(prior, "curated", "dim_product_history")
     source = distinct_members(global_orders(spark, landing_dir), schemas.PRODUCT_ATTRS)
-    max_key = target.agg(F.max("product_key")).first()[0]
-    wh.append(merge_insert_only(source, target, "product_key", schemas.PRODUCT_ATTRS, max_key),
-              "curated", "dim_product_history")
-    return wh.read("curated", "dim_product_history")
+    max_key = prior.agg(F.max("product_key")).first()[0]
+    new = merge_insert_only(source, prior, "product_key", schemas.PRODUCT_ATTRS, max_key)
+    return wh.overwrite(prior.unionByName(new), "curated", "dim_product_history")
 
 
 @job
@@ -205,8 +193,8 @@ def fact_sales_by_dimension(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Dashboard query on the star schema: whole-dollar sales, units and
     orders by product brand, customer country and promotion code."""
     wh = Warehouse.of(spark)
-    facts, joinable = write_fact(build_global_orders(spark, landing_dir, wh), wh)
-    return sales_by_dimension(facts, joinable)
+    facts, dims = write_fact(build_global_orders(spark, landing_dir, wh), wh)
+    return sales_by_dimension(facts, dims)
 
 
 def sales_by_dimension(facts: DataFrame, dims: dict) -> DataFrame:

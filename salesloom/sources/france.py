@@ -45,9 +45,9 @@ def _field_text(value):
         return None
     if isinstance(value, bool):
         return "true" if value else "false"
-    if isinstance(value, str):
-        return str(value)
-    return _dump(value)
+    text = str(value) if isinstance(value, str) else _dump(value)
+    # Half of a surrogate pair, which JSON can escape, is no character.
+    return text.encode("utf-8", "replace").decode()
 
 
 def _dump(value) -> str:
@@ -71,7 +71,7 @@ def parse_body(body):
     try:
         doc = json.loads(body, parse_float=_Number, parse_int=_Number,
                          parse_constant=_reject_constant)
-    except ValueError:
+    except (ValueError, RecursionError):
         return None
     if not isinstance(doc, list):
         return None

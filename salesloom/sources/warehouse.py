@@ -4,16 +4,19 @@ Tables live under one root folder, in four layers: ``raw``,
 ``transformed``, ``curated`` and ``quarantine``.  The root comes from the
 session: ``spark.salesloom.warehouse`` when set, else Spark's own
 ``spark.sql.warehouse.dir``, so on a cluster it is whatever shared
-storage the cluster names.  Writes replace a table's contents (a rerun
-never doubles rows) or append to it; reads go back to the written files,
-which both cuts the lineage and lets later stages prune columns and push
-filters into the scan.
+storage the cluster names.
 
-Parquet folders have no transactions: one writer per table at a time.
+Every overwrite goes to a new version folder of the table, and a table is
+its newest version whose write has finished.  So a reader keeps the files
+it has listed, a failed write leaves the table as it was, and writers do
+not disturb each other.  Old versions stay until storage retention removes
+them.
 """
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +25,12 @@ WAREHOUSE_CONF = "spark.salesloom.warehouse"
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    root = spark.conf.get(WAREHOUSE_CONF, None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    """The warehouse's root folder.  On a cluster it must be shared, so the
+    default beside the working directory is refused there."""
+    named = spark.conf.get(WAREHOUSE_CONF, None) or spark.sparkContext.getConf().get("spark.sql.warehouse.dir", None)
+    if not named and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {WAREHOUSE_CONF} or spark.sql.warehouse.dir to a folder that the whole cluster shares")
+    return (named or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -54,14 +59,24 @@ class Warehouse:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def overwrite(self, df: DataFrame, layer: str, name: str, partition_by=None) -> DataFrame:
-        """Replace the table's rows and schema with ``df`` and return the
-        table as read back from storage."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
-        return self.read(layer, name)
+    def current(self, layer: str, name: str) -> str:
+        """The folder of the table's newest finished version, or the
+        table's own folder where it has no versions."""
+        table = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
+        files = table.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if files.exists(table):
+            found = sorted(f.getPath().getName() for f in files.listStatus(table))
+            for version in reversed([f for f in found if f.startswith("version-")]):
+                if files.exists(self.spark._jvm.org.apache.hadoop.fs.Path(table, f"{version}/_SUCCESS")):
+                    return f"{self.path(layer, name)}/{version}"
+        return self.path(layer, name)
+
+    def overwrite(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Replace the table's rows and schema with ``df`` and return what
+        this call wrote, read back from storage."""
+        folder = f"{self.path(layer, name)}/version-{time.time_ns():020d}-{uuid4().hex[:8]}"
+        df.write.parquet(folder)
+        return self.spark.read.schema(df.schema).parquet(folder)
 
     def overwrite_all(self, writes: list) -> list:
         """Write independent tables, given as (df, layer, name) or (df,
@@ -74,7 +89,7 @@ class Warehouse:
             return [f.result() for f in futures]
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
-        df.write.mode("append").parquet(self.path(layer, name))
+        df.write.mode("append").parquet(self.current(layer, name))
 
     def replace_partitions(self, df: DataFrame, layer: str, name: str, partition_by) -> None:
         """Replace only the partitions ``df`` has rows for; others stay."""
@@ -82,7 +97,7 @@ class Warehouse:
          .partitionBy(*partition_by).parquet(self.path(layer, name)))
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        return self.spark.read.parquet(self.current(layer, name))
 
     def exists(self, layer: str, name: str) -> bool:
         try:

@@ -25,8 +25,6 @@ from salesloom.plans.raw import RAW_TABLES, accepted_rows, raw_columns, read_raw
 from salesloom.sources import Warehouse
 from salesloom.streaming.sources import landed_record_stream
 
-BROADCAST_KEYS_MAX = 5_000_000
-
 
 def _start(df: DataFrame, name: str, checkpoint: str, trigger: dict, batch_fn, mode: str = "append"):
     return (df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
@@ -80,17 +78,17 @@ def emit_batch(warehouse: Warehouse, records: DataFrame, batch_id: int) -> DataF
     source_file) and in it the survivor row.  Returns the emitted rows."""
     rows = _conformed(records)
     first = keep_first_ascending(rows, ["unique_order_id"], ["landed_at", "source_file", *schemas.SURVIVOR_ORDER])
-    first = first.persist()
+    cached = first = first.persist()
     if warehouse.exists("streaming", EMITTED):
         keys = first.select("unique_order_id")
-        if keys.count() <= BROADCAST_KEYS_MAX:
-            keys = F.broadcast(keys)
         seen = (warehouse.read("streaming", EMITTED).where(F.col("batch_id") != batch_id)
                 .select("unique_order_id").join(keys, "unique_order_id", "left_semi"))
         first = first.join(seen, "unique_order_id", "left_anti")
     emitted = first.withColumn("batch_id", F.lit(batch_id))
     warehouse.replace_partitions(emitted, "streaming", EMITTED, ["batch_id"])
-    first.unpersist()
+    cached.unpersist()
+    if not warehouse.exists("streaming", EMITTED):  # no batch has had an order yet
+        return emitted.sparkSession.createDataFrame([], emitted.schema)
     return warehouse.read("streaming", EMITTED).where(F.col("batch_id") == batch_id)
 
 

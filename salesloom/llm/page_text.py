@@ -6,8 +6,9 @@ and what an article element holds stays, also when other pages repeat it.
 
 Text under no such mark is settled by the host.  The doubtful blocks of a
 host's pages are joined into one stream of words and its suffixes sorted.
-Neighbours in that order that share their first ``RUN_WORDS`` words, on
-distinct pages, are boilerplate: their words go and unique runs stay.  A
+Neighbours in that order that share their first ``RUN_WORDS`` words, or a
+whole shorter block, on distinct pages are boilerplate: their words go and
+unique runs stay.  A
 page that would lose all its text is a copy of another page and stays
 whole.  A large host is dealt into parts of at most about ``HOST_PAGES``
 pages; text that a template repeats shows in each of them.
@@ -115,30 +116,33 @@ def blocks_of(html: str) -> tuple[list[str], list[str]]:
     return (article, []) if article else ([], doubtful)
 
 
-def repeated_words(words: np.ndarray, pages: np.ndarray, run: int = RUN_WORDS) -> np.ndarray:
-    """Which words of a stream lie in a run of ``run`` words that another
-    page has too.  ``words`` are numbers from 0; runs stay in their page.
+def repeated_words(words: np.ndarray, blocks: np.ndarray, pages: np.ndarray, run: int = RUN_WORDS) -> np.ndarray:
+    """Which words of a stream lie in a run of ``run`` words, or in a whole
+    shorter block, that another page has too.
 
-    Suffixes are ranked by their first 1, 2, 4, ... words, each ranking by
-    pairs of the one before, up to ``run`` words."""
+    ``words`` are numbers from 0; ``blocks`` and ``pages`` say where each
+    stands, in ascending order.  Suffixes end with their block.  They are
+    ranked by their first 1, 2, 4, ... words, each ranking by pairs of the
+    one before, up to ``run`` words."""
+    place = np.arange(len(words))
+    end = np.searchsorted(blocks, blocks, side="right")
     rank, length = words.astype(np.int64), 1
     while length < run:
         step = min(length, run - length)
-        beyond = np.full(step, -1, np.int64)
-        same_page = np.append(pages[step:] == pages[:-step], np.zeros(min(step, len(pages)), bool))[:len(pages)]
-        following = np.where(same_page, np.append(rank[step:], beyond)[:len(rank)], -1)
+        following = np.where(place + step < end, rank[np.minimum(place + step, len(rank) - 1)], -1)
         _, rank = np.unique((rank + 1) * (rank.max(initial=0) + 2) + following + 1, return_inverse=True)
         length += step
-    whole = np.append(pages[run - 1:] == pages[:len(pages) - run + 1], np.zeros(run - 1, bool))[:len(pages)]
-    starts = np.flatnonzero(whole)
+    first = np.searchsorted(blocks, blocks) == place
+    starts = np.flatnonzero((place + run <= end) | first)
     order = starts[np.lexsort((pages[starts], rank[starts]))]
     group = np.flatnonzero(np.diff(rank[order], prepend=-1))
-    several = pages[order[group]] != pages[order[np.append(group[1:], len(order)) - 1]] if len(order) else group
-    shared = order[np.repeat(several, np.diff(group, append=len(order)))] if len(order) else order
-    cover = np.zeros(len(words) + run, np.int64)
+    sizes = np.diff(group, append=len(order))
+    several = pages[order[group]] != pages[order[group + sizes - 1]]
+    shared = order[np.repeat(several, sizes)]
+    cover = np.zeros(len(words) + 1, np.int64)
     np.add.at(cover, shared, 1)
-    np.add.at(cover, shared + run, -1)
-    return np.cumsum(cover)[:len(words)] > 0
+    np.add.at(cover, np.minimum(shared + run, end[shared]), -1)
+    return np.cumsum(cover)[:-1] > 0
 
 
 def unique_text(pages: list[list[str]], run: int = RUN_WORDS) -> list[str]:
@@ -148,9 +152,9 @@ def unique_text(pages: list[list[str]], run: int = RUN_WORDS) -> list[str]:
     words = [[b.split(" ") for b in blocks] for blocks in pages]
     flat = [w for blocks in words for b in blocks for w in b]
     page = np.repeat(np.arange(len(pages)), [sum(map(len, blocks)) for blocks in words])
-    if len(flat) < run:
-        return ["\n".join(blocks) for blocks in pages]
-    repeated = repeated_words(np.array([codes.setdefault(w, len(codes)) for w in flat]), page, run)
+    sizes = [len(b) for blocks in words for b in blocks]
+    repeated = repeated_words(np.array([codes.setdefault(w, len(codes)) for w in flat], np.int64),
+                              np.repeat(np.arange(len(sizes)), sizes), page, run)
     found, at = [], 0
     for blocks, whole in zip(words, pages):
         kept = []

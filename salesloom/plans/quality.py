@@ -223,11 +223,11 @@ FROM dated WHERE order_date IS NOT NULL AND date_diff('day', order_date, landed_
 
 AMOUNT_CONSISTENCY_CHECK_SQL = _RAW_WITH + """, nums AS (
   SELECT feed, source_file, order_id,
-         CAST(CAST(trim(quantity) AS DECIMAL(38,4)) AS DECIMAL(18,4)) AS q,
-         CAST(CAST(trim(price_per_unit) AS DECIMAL(38,4)) AS DECIMAL(18,4)) AS p,
-         CAST(CAST(trim(total_price) AS DECIMAL(38,4)) AS DECIMAL(18,4)) AS t,
-         CAST(CAST(trim(order_amount) AS DECIMAL(38,4)) AS DECIMAL(18,4)) AS a,
-         CAST(CAST(trim(tax) AS DECIMAL(38,4)) AS DECIMAL(18,4)) AS x
+         CAST(trim(quantity) AS DECIMAL(14,4)) AS q,
+         CAST(trim(price_per_unit) AS DECIMAL(24,6)) AS p,
+         CAST(trim(total_price) AS DECIMAL(24,6)) AS t,
+         CAST(trim(order_amount) AS DECIMAL(24,6)) AS a,
+         CAST(trim(tax) AS DECIMAL(24,6)) AS x
   FROM accepted),
 issues AS (
   SELECT *, CASE

@@ -293,6 +293,41 @@ def customer_cohorts(spark: SparkSession, landing_dir: str) -> DataFrame:
     return cohorts(_orders(spark, landing_dir))
 
 
+def cohort_value(orders: DataFrame) -> DataFrame:
+    dated = orders.where(_day().isNotNull()).select(
+        *schemas.CUSTOMER_ATTRS, (F.year(_day()) * 4 + F.quarter(_day()) - 1).alias("qidx"), "total_price_usd")
+    # A customer's first quarter comes from one array of (quarter, spend), so
+    # the orders are grouped on the customer once.
+    quarters = dated.groupBy(*schemas.CUSTOMER_ATTRS, "qidx").agg(
+        F.coalesce(F.sum("total_price_usd"), F.lit(0)).cast(schemas.USD).alias("spend"))
+    customers = quarters.groupBy(*schemas.CUSTOMER_ATTRS).agg(
+        F.min("qidx").alias("cohort"), F.collect_list(F.struct("qidx", "spend")).alias("quarters"))
+    spend = (customers.select("country", "cohort", F.inline("quarters"))
+             .groupBy("country", "cohort", (F.col("qidx") - F.col("cohort")).alias("quarters_since"))
+             .agg(F.sum("spend").alias("spend"), F.count(F.when(F.col("qidx") == F.col("cohort"), 1)).alias("starters")))
+    # From here on there is one row per country, cohort and quarter.
+    sizes = spend.groupBy("country", "cohort").agg(F.sum("starters").alias("cohort_size"))
+    newest = spend.groupBy("country").agg(F.max(F.col("cohort") + F.col("quarters_since")).alias("newest"))
+    ages = sizes.join(newest.withColumnRenamed("country", "_country"), F.col("country").eqNullSafe(F.col("_country"))).select(
+        "country", "cohort", "cohort_size", F.explode(F.sequence(F.lit(0), F.col("newest") - F.col("cohort"))).alias("age"))
+    known = spend.select(F.col("country").alias("_country"), F.col("cohort").alias("_cohort"), "quarters_since", "spend")
+    joined = ages.join(known, F.col("country").eqNullSafe(F.col("_country")) & (F.col("cohort") == F.col("_cohort"))
+                       & (F.col("age") == F.col("quarters_since")), "left")
+    total = F.sum(F.coalesce("spend", F.lit(0))).over(Window.partitionBy("country", "cohort").orderBy("age"))
+    return joined.withColumn("total", total.cast(schemas.USD)).select(
+        "country", F.floor(F.col("cohort") / 4).cast("int").alias("cohort_year"),
+        F.concat(F.lit("Q"), (F.col("cohort") % 4 + 1).cast("string")).alias("cohort_quarter"),
+        F.col("age").cast("int").alias("quarters_since"), "cohort_size", F.col("total").alias("cumulative_spend"),
+        (F.col("total").cast("double") / F.col("cohort_size")).alias("value_per_customer"))
+
+
+@job
+def customer_lifetime_value_by_cohort(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Spend per customer accumulated by quarters since the first order, for
+    every first-order cohort at every age it has reached."""
+    return cohort_value(_orders(spark, landing_dir))
+
+
 def delivered_revenue(orders: DataFrame) -> DataFrame:
     return (orders.where(F.col("shipping_status") == "Delivered")
             .select("country", F.year(_day()).alias("year"), quarter_label(_day()).alias("quarter"),
@@ -460,6 +495,23 @@ JOIN first f ON a.customer_name IS NOT DISTINCT FROM f.customer_name
 JOIN sizes s ON s.country IS NOT DISTINCT FROM f.country AND s.cohort = f.cohort
 GROUP BY f.country, f.cohort, a.qidx - f.cohort""")
 
+CUSTOMER_LIFETIME_VALUE_BY_COHORT_SQL = _with_dated("""
+, q AS (SELECT customer_name, contact_number, country, year(d) * 4 + quarter(d) - 1 AS qidx, total_price_usd AS spend
+        FROM dated WHERE d IS NOT NULL),
+placed AS (SELECT *, min(qidx) OVER (PARTITION BY customer_name, contact_number, country) AS cohort FROM q),
+sizes AS (SELECT country, cohort, count(*) AS cohort_size
+          FROM (SELECT DISTINCT customer_name, contact_number, country, cohort FROM placed) GROUP BY ALL),
+newest AS (SELECT country, max(qidx) AS newest FROM q GROUP BY ALL),
+ages AS (SELECT s.*, unnest(range(0, newest - cohort + 1)) AS age
+         FROM sizes s JOIN newest n ON s.country IS NOT DISTINCT FROM n.country)
+SELECT a.country, CAST(a.cohort // 4 AS INTEGER) AS cohort_year, 'Q' || (a.cohort % 4 + 1) AS cohort_quarter,
+       CAST(a.age AS INTEGER) AS quarters_since, any_value(a.cohort_size) AS cohort_size,
+       CAST(coalesce(sum(p.spend), 0) AS DECIMAL(38,6)) AS cumulative_spend,
+       CAST(coalesce(sum(p.spend), 0) AS DOUBLE) / any_value(a.cohort_size) AS value_per_customer
+FROM ages a LEFT JOIN placed p
+  ON p.country IS NOT DISTINCT FROM a.country AND p.cohort = a.cohort AND p.qidx - p.cohort <= a.age
+GROUP BY a.country, a.cohort, a.age""")
+
 DELIVERED_REVENUE_BY_COUNTRY_QUARTER_SQL = _with_dated(f"""
 SELECT country, CAST(year(d) AS INTEGER) AS year, 'Q' || quarter(d) AS quarter, count(*) AS orders,
        sum({_UNITS}) AS units, sum(total_price_usd) AS gross_sales, sum(order_amount_usd) AS net_sales

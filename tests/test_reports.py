@@ -22,6 +22,7 @@ REPORTS = [
     ("price_by_model_quarter", analytics.PRICE_BY_MODEL_QUARTER_SQL),
     ("top_customers_by_country", analytics.TOP_CUSTOMERS_BY_COUNTRY_SQL),
     ("customer_cohorts", analytics.CUSTOMER_COHORTS_SQL),
+    ("customer_lifetime_value_by_cohort", analytics.CUSTOMER_LIFETIME_VALUE_BY_COHORT_SQL),
     ("delivered_revenue_by_country_quarter", analytics.DELIVERED_REVENUE_BY_COUNTRY_QUARTER_SQL),
     ("tax_rate_check", analytics.TAX_RATE_CHECK_SQL),
     ("payment_failure_rate", analytics.PAYMENT_FAILURE_RATE_SQL),

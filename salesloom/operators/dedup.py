@@ -27,16 +27,15 @@ def keep_first(df: DataFrame, keys: list[str], order: list[str], rank_col: str =
     return df.withColumn(rank_col, rank).where(F.col(rank_col) == 1).drop(rank_col)
 
 
+def ascending_row(columns: list[str]) -> str:
+    """SQL for a struct of the columns whose least value is the first row
+    by them, ascending with NULLs last."""
+    return f"struct({', '.join(f'{c} IS NULL AS no_{c}, {c} AS {c}' for c in columns)})"
+
+
 def keep_first_ascending(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per ``keys``: the first by the ``order`` columns, ascending
     with NULLs last; any other columns break remaining ties the same way."""
     rest = [c for c in df.columns if c not in keys and c not in order]
-    fields = []
-    for i, c in enumerate(order):
-        fields += [f"{c} IS NULL AS n{i}", f"{c} AS v{i}"]
-    fields += [f"{c} AS r{j}" for j, c in enumerate(rest)]
-    first = df.groupBy(*keys).agg(F.expr(f"min(struct({', '.join(fields)}))").alias("_first"))
-    out = {k: k for k in keys}
-    out.update({c: f"_first.v{i} AS {c}" for i, c in enumerate(order)})
-    out.update({c: f"_first.r{j} AS {c}" for j, c in enumerate(rest)})
-    return first.selectExpr(*[out[c] for c in df.columns])
+    first = df.groupBy(*keys).agg(F.expr(f"min({ascending_row([*order, *rest])})").alias("_first"))
+    return first.selectExpr(*[c if c in keys else f"_first.{c} AS {c}" for c in df.columns])

@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from salesloom import schemas
 from salesloom.plans import job
 from salesloom.functions import order_day, quantity_number, quarter_label
-from salesloom.plans.conform import build_global_orders, global_orders, global_orders_with
-from salesloom.sources import Warehouse
+from salesloom.operators.dedup import ascending_row
+from salesloom.plans.conform import (
+    SURVIVOR_ORDER_SQL, build_global_orders, conformed_with_lineage, global_orders, global_orders_with,
+)
+from salesloom.sources import Landing, Warehouse
+from salesloom.sources.feeds import read_load_log
 
 MART_TABLES = {
     "delivered": "global_sales_order_delivered",
@@ -106,6 +110,34 @@ def curated_marts_build(spark: SparkSession, landing_dir: str) -> DataFrame:
     return publish_marts(spark, orders, wh)
 
 
+def restatements(conformed: DataFrame, load_log: DataFrame) -> DataFrame:
+    """Quarterly sales from the files logged as done against those from all
+    files.  One aggregation per order picks the surviving copy of each side."""
+    done = load_log.where("status = 'done'").select("source_file", F.lit(True).alias("done")).distinct()
+    row = ascending_row(schemas.SURVIVOR_ORDER)
+    orders = (conformed.join(done, "source_file", "left").groupBy("unique_order_id")
+              .agg(F.expr(f"min({row})").alias("refreshed"), F.expr(f"min(CASE WHEN done THEN {row} END)").alias("published")))
+    sides = orders.select(F.expr("""inline(array(
+        struct(true AS fresh, published IS NULL AS added, refreshed.order_date, refreshed.total_price_usd AS amount),
+        struct(false AS fresh, published IS NULL AS added, published.order_date, published.total_price_usd AS amount)))"""))
+    day = order_day("order_date")
+    totals = (sides.where("fresh OR NOT added")
+              .groupBy(F.year(day).alias("year"), quarter_label(day).alias("quarter"))
+              .agg(F.expr("count_if(NOT fresh)").alias("published_orders"), F.expr("count_if(fresh)").alias("refreshed_orders"),
+                   F.expr("count_if(fresh AND added)").alias("added_orders"),
+                   F.expr("sum(CASE WHEN NOT fresh THEN amount END)").alias("published_amount"),
+                   F.expr("sum(CASE WHEN fresh THEN amount END)").alias("refreshed_amount")))
+    return totals.withColumn("amount_change", F.expr(
+        "CAST(coalesce(refreshed_amount, 0) - coalesce(published_amount, 0) AS DECIMAL(38,6))"))
+
+
+@job
+def quarter_restatements(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How files that landed since the last completed load change the
+    quarterly sales already published."""
+    return restatements(conformed_with_lineage(spark, landing_dir), read_load_log(spark, Landing(landing_dir)))
+
+
 # ---------------------------------------------------------------- DuckDB SQL stating each result
 
 ORDER_DAY_SQL = """CASE
@@ -126,3 +158,19 @@ SELECT CAST(year(d) AS INTEGER) AS year, 'Q' || quarter(d) AS quarter,
        sum(TRY_CAST(trim(quantity) AS DOUBLE)) AS total_sales_volume,
        sum(total_price_usd) AS total_sales_amount
 FROM dated GROUP BY ALL"""
+
+QUARTER_RESTATEMENTS_SQL = global_orders_with(f"""
+published AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY unique_order_id ORDER BY {SURVIVOR_ORDER_SQL}) AS rn FROM conformed
+    WHERE source_file IN (SELECT source_file FROM load_log WHERE status = 'done'))
+  WHERE rn = 1),
+sides AS (
+  SELECT {ORDER_DAY_SQL} AS d, total_price_usd AS old, NULL AS new, 1 AS p, 0 AS r, 0 AS a FROM published
+  UNION ALL
+  SELECT {ORDER_DAY_SQL}, NULL, total_price_usd, 0, 1,
+         CASE WHEN unique_order_id IN (SELECT unique_order_id FROM published) THEN 0 ELSE 1 END FROM global_orders)""") + """
+SELECT year(d) AS year, 'Q' || quarter(d) AS quarter, sum(p) AS published_orders, sum(r) AS refreshed_orders,
+       sum(a) AS added_orders, sum(old) AS published_amount, sum(new) AS refreshed_amount,
+       coalesce(sum(new), 0) - coalesce(sum(old), 0) AS amount_change
+FROM sides GROUP BY ALL"""

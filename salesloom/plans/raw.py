@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from salesloom import schemas
 from salesloom.plans import job
 from salesloom.functions import is_plain_number_sql, is_valid_order_date_sql
-from salesloom.sources import Landing, Warehouse, read_feed_france, read_feed_india, read_feed_usa
+from salesloom.sources import FileLanding, Landing, Warehouse, read_feed_france, read_feed_india, read_feed_usa
 from salesloom.sources.france import france_file_status, france_order_records
 
 RAW_TABLES = {
@@ -169,8 +169,16 @@ def read_raw_table(warehouse: Warehouse, feed: str) -> DataFrame:
 def raw_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Load the landed India, USA and France order files into three raw text
     tables (replacing earlier contents) and return all raw rows."""
-    landing = Landing(landing_dir)
-    written = load_raw_tables(spark, landing, Warehouse.of(spark))
+    written = load_raw_tables(spark, Landing(landing_dir), Warehouse.of(spark))
+    return union_all(written[table] for table in RAW_TABLES.values())
+
+
+@job
+def landed_files_load(spark: SparkSession, folder: str) -> DataFrame:
+    """``raw_load`` over a folder of the order files themselves: CSV,
+    Parquet and JSON side by side.  A France file that is not a JSON array
+    goes to quarantine and adds no rows."""
+    written = load_raw_tables(spark, FileLanding(folder), Warehouse.of(spark))
     return union_all(written[table] for table in RAW_TABLES.values())
 
 

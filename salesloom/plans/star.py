@@ -19,7 +19,7 @@ from salesloom.operators.dedup import keep_first_ascending
 from salesloom.operators.keys import distinct_members, merge_insert_only, with_surrogate_key
 from salesloom.plans.conform import build_global_orders, global_orders, global_orders_with
 from salesloom.sources import Landing, Warehouse
-from salesloom.sources.feeds import read_product_dim_prior
+from salesloom.sources.feeds import read_dim_prior
 
 DIMENSIONS = {
     "dim_product": ("product_key", schemas.PRODUCT_ATTRS),
@@ -180,12 +180,32 @@ def product_dim_merge(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Merge the products of the current global orders into the existing
     product dimension, inserting only new members with new keys above every
     existing key; existing rows and keys never change."""
+    return merge_dimension(spark, Landing(landing_dir), global_orders(spark, landing_dir), "dim_product")
+
+
+def merge_dimension(spark: SparkSession, landing: Landing, orders: DataFrame, name: str) -> DataFrame:
+    """Write the dimension an earlier run left with the new members of
+    ``orders`` added under keys above all of its own."""
+    key, attrs = DIMENSIONS[name]
+    prior = read_dim_prior(spark, landing, name, key, attrs)
+    max_key = prior.agg(F.max(key)).first()[0]
+    new = merge_insert_only(distinct_members(orders, attrs), prior, key, attrs, max_key)
+    return Warehouse.of(spark).overwrite(prior.unionByName(new), "curated", f"{name}_history")
+
+
+@job
+def star_schema_merge_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Load the current global orders into the star schema an earlier run
+    left: new members join the four dimensions, existing keys stay, and the
+    fact is written with these keys.  Where a dimension holds a member more
+    than once, its least key counts."""
     wh = Warehouse.of(spark)
-    prior = read_product_dim_prior(spark, Landing(landing_dir)).select("product_key", *schemas.PRODUCT_ATTRS)
-    source = distinct_members(global_orders(spark, landing_dir), schemas.PRODUCT_ATTRS)
-    max_key = prior.agg(F.max("product_key")).first()[0]
-    new = merge_insert_only(source, prior, "product_key", schemas.PRODUCT_ATTRS, max_key)
-    return wh.overwrite(prior.unionByName(new), "curated", "dim_product_history")
+    orders = build_global_orders(spark, landing_dir, wh)
+    dims = {}
+    for name, (key, attrs) in DIMENSIONS.items():
+        merged = merge_dimension(spark, Landing(landing_dir), orders, name)
+        dims[name] = merged.groupBy(*attrs).agg(F.min(key).alias(key))
+    return wh.overwrite(fact(orders, dims), "curated", "fct_sales_order_history")
 
 
 @job

@@ -79,16 +79,6 @@ FEED_FRANCE_SCHEMA = T.StructType([
     T.StructField("body", STRING),
 ])
 
-PRODUCT_DIM_SCHEMA = T.StructType([
-    T.StructField("product_key", T.LongType()),
-    T.StructField("mobile_brand", STRING),
-    T.StructField("mobile_model", STRING),
-    T.StructField("mobile_color", STRING),
-    T.StructField("mobile_ram", STRING),
-    T.StructField("mobile_memory", STRING),
-    T.StructField("loaded_at", T.TimestampType()),
-])
-
 LOAD_LOG_SCHEMA = T.StructType([
     T.StructField("source_file", STRING),
     T.StructField("feed", STRING),

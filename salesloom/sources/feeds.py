@@ -8,7 +8,9 @@ landed file, each row tagged with its ``source_file`` and ``landed_at``:
   buyer field ``custome_name``);
 * ``feed_france``: one row per JSON file, its whole text in ``body``.
 
-Plus ``product_dim_prior`` and ``load_log`` left by earlier runs.  Every
+Plus the ``*_dim_prior`` dimensions and ``load_log`` left by earlier runs, the
+field names found in each landed file (``file_header``) and those declared for
+each feed (``feed_layout``).  Every
 table is read with its declared schema, never an inferred one.
 """
 
@@ -44,8 +46,19 @@ def read_feed_france(spark: SparkSession, landing: Landing) -> DataFrame:
     return landing.read(spark, "feed_france", schemas.FEED_FRANCE_SCHEMA)
 
 
-def read_product_dim_prior(spark: SparkSession, landing: Landing) -> DataFrame:
-    return landing.read(spark, "product_dim_prior", schemas.PRODUCT_DIM_SCHEMA)
+def read_dim_prior(spark: SparkSession, landing: Landing, dimension: str, key: str, attrs: list[str]) -> DataFrame:
+    """The keys and attributes of a dimension (``dim_product``, say) as an
+    earlier run left it."""
+    table = f"{dimension.removeprefix('dim_')}_dim_prior"
+    return landing.read(spark, table, f"{key} bigint, " + ", ".join(f"{a} string" for a in attrs))
+
+
+def read_file_header(spark: SparkSession, landing: Landing) -> DataFrame:
+    return landing.read(spark, "file_header", "source_file string, feed string, landed_at timestamp, fields array<string>")
+
+
+def read_feed_layout(spark: SparkSession, landing: Landing) -> DataFrame:
+    return landing.read(spark, "feed_layout", "feed string, position int, field_name string")
 
 
 def read_load_log(spark: SparkSession, landing: Landing) -> DataFrame:

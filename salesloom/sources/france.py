@@ -90,6 +90,23 @@ def parse_france_body(bodies: pd.Series) -> pd.Series:
     return bodies.map(parse_body)
 
 
+def object_keys(body):
+    """The distinct keys of the objects in a JSON array, or None if the text
+    is no JSON array or holds no object."""
+    try:
+        records = json.loads(body or "", parse_constant=_reject_constant)
+    except (ValueError, RecursionError):
+        return None
+    objects = [r for r in records if isinstance(r, dict)] if isinstance(records, list) else []
+    keys = dict.fromkeys(k.encode("utf-8", "replace").decode() for r in objects for k in r)
+    return list(keys) if objects else None
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def keys_of_objects(bodies: pd.Series) -> pd.Series:
+    return bodies.map(object_keys)
+
+
 def records_of(body: Column) -> Column:
     """The records of a France body (NULL when it is not a JSON array)."""
     return parse_france_body(body)

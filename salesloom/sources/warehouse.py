@@ -99,6 +99,22 @@ class Warehouse:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current(layer, name))
 
+    def publish(self, layer: str, stored: str, name: str) -> None:
+        """Let SQL read the table's newest version as ``layer.name``.  A name
+        that this warehouse did not publish is left alone."""
+        table, folder = f"{layer}.{name}", self.current(layer, stored)
+        schema = self.spark.read.parquet(folder).schema
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+        if self.spark.catalog.tableExists(table):
+            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} holds data of its own; drop it before publishing under this name")
+            if self.spark.table(table).schema == schema:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+                self.spark.catalog.refreshTable(table)
+                return
+            self.spark.sql(f"DROP TABLE {table}")
+        self.spark.catalog.createTable(table, path=folder, source="parquet", schema=schema)
+
     def exists(self, layer: str, name: str) -> bool:
         try:
             self.read(layer, name).schema

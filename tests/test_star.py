@@ -39,8 +39,8 @@ def test_mart_totals_agree(spark, sf01):
 
 def test_product_merge_keeps_existing_keys(spark, sf01):
     from salesloom.sources import Landing
-    from salesloom.sources.feeds import read_product_dim_prior
-    prior = read_product_dim_prior(spark, Landing(sf01)).select("product_key", *schemas.PRODUCT_ATTRS)
+    from salesloom.sources.feeds import read_dim_prior
+    prior = read_dim_prior(spark, Landing(sf01), "dim_product", "product_key", schemas.PRODUCT_ATTRS)
     merged = star.product_dim_merge(spark, sf01)
     assert prior.exceptAll(merged).count() == 0
     new = merged.exceptAll(prior)

@@ -42,6 +42,14 @@ def deduped_copy_of(orders: DataFrame) -> DataFrame:
     return keep_first_ascending(orders, ["unique_order_id"], schemas.SURVIVOR_ORDER).select(*schemas.GLOBAL_COLUMNS)
 
 
+def copy_of_unique(orders: DataFrame) -> DataFrame:
+    """``deduped_copy_of`` for orders that should have one row per key
+    already.  A look at the keys alone confirms that, and then the wide rows
+    are copied without a shuffle."""
+    repeated = orders.groupBy("unique_order_id").count().where("count > 1")
+    return deduped_copy_of(orders) if repeated.limit(1).count() else orders.select(*schemas.GLOBAL_COLUMNS)
+
+
 def dimension(orders: DataFrame, name: str) -> DataFrame:
     key, attrs = DIMENSIONS[name]
     return with_surrogate_key(distinct_members(orders, attrs), key)
@@ -87,7 +95,7 @@ def build_star(spark: SparkSession, orders: DataFrame, warehouse: Warehouse) ->
     """Write the deduplicated copy, the four dimensions and then the fact;
     returns the written tables by name."""
     written = {}
-    copy = warehouse.overwrite(deduped_copy_of(orders), "transformed", "global_sales_order_deduped")
+    copy = warehouse.overwrite(copy_of_unique(orders), "transformed", "global_sales_order_deduped")
     written["global_sales_order_deduped"] = copy
     tables = warehouse.overwrite_all([(dimension(copy, name), "curated", name) for name in DIMENSIONS])
     dims = dict(zip(DIMENSIONS, tables))
@@ -116,7 +124,7 @@ def deduped_copy(spark: SparkSession, landing_dir: str) -> DataFrame:
     schema reads."""
     wh = Warehouse.of(spark)
     orders = build_global_orders(spark, landing_dir, wh)
-    return wh.overwrite(deduped_copy_of(orders), "transformed", "global_sales_order_deduped")
+    return wh.overwrite(copy_of_unique(orders), "transformed", "global_sales_order_deduped")
 
 
 def _dimension_query(name: str):

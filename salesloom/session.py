@@ -40,10 +40,10 @@ def get_session(master: str | None = None, app_name: str = "salesloom",
 # inferred-constraint set grow exponentially (seconds of planning per
 # query); the jobs' own filters carry every predicate they need.
 # France bodies are whole files, so the Arrow batches that carry them to
-# the parser hold at most 256 files, bounding the Python worker's memory.
+# the parser are bounded by bytes, and with them the Python worker's memory.
 JOB_CONF = {
     "spark.sql.constraintPropagation.enabled": "false",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
 }
 
 

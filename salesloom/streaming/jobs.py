@@ -9,6 +9,9 @@ overwrite, so a batch replayed after a failure rewrites the same
 partitions instead of adding rows.  The file-stream checkpoint records
 which files each batch took, and a restarted query resumes after the last
 committed batch.
+
+What a job must remember of earlier batches lies in Spark's keyed state
+store, under the same checkpoint.  A batch looks up only its own keys there.
 """
 
 from datetime import datetime, timezone
@@ -18,17 +21,33 @@ from pyspark.sql import functions as F
 
 from salesloom import schemas
 from salesloom.functions import order_day
-from salesloom.operators.dedup import keep_first, keep_first_ascending
-from salesloom.operators.status import LATEST_FIRST, STATE_COLUMNS, latest_per_key
+from salesloom.operators.dedup import ascending_row, keep_first
+from salesloom.operators.status import STATE_COLUMNS, latest_per_key, merge_states
 from salesloom.plans.conform import CORRECTED, conform
 from salesloom.plans.raw import RAW_TABLES, accepted_rows, raw_columns, read_raw_table, union_all
 from salesloom.sources import Warehouse
 from salesloom.streaming.sources import landed_record_stream
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _start(df: DataFrame, name: str, checkpoint: str, trigger: dict, batch_fn, mode: str = "append"):
-    return (df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
-            .trigger(**trigger).foreachBatch(batch_fn).start())
+    """Start a query.  Its state, if any, is kept by RocksDB on the executors'
+    disks, since it grows with the orders; a store that the session names is
+    left as it is.  A query copies the session's settings when it starts, so
+    the session gets its own back."""
+    conf = df.sparkSession.conf
+    ours = conf.get(STATE_STORE, None) is None
+    if ours:
+        conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return (df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
+                .trigger(**trigger).foreachBatch(batch_fn).start())
+    finally:
+        if ours:
+            conf.unset(STATE_STORE)
 
 
 def _conformed(records: DataFrame) -> DataFrame:
@@ -72,41 +91,47 @@ EMITTED = "emitted_orders"
 PARTIAL_TOTALS = "sales_by_country_partials"
 
 
-def emit_batch(warehouse: Warehouse, records: DataFrame, batch_id: int) -> DataFrame:
-    """Emit the orders whose business key has not been emitted by an earlier
-    batch: per key, the first file of this batch (landed_at, then
-    source_file) and in it the survivor row.  Returns the emitted rows."""
-    rows = _conformed(records)
-    first = keep_first_ascending(rows, ["unique_order_id"], ["landed_at", "source_file", *schemas.SURVIVOR_ORDER])
-    cached = first = first.persist()
-    if warehouse.exists("streaming", EMITTED):
-        keys = first.select("unique_order_id")
-        seen = (warehouse.read("streaming", EMITTED).where(F.col("batch_id") != batch_id)
-                .select("unique_order_id").join(keys, "unique_order_id", "left_semi"))
-        first = first.join(seen, "unique_order_id", "left_anti")
-    emitted = first.withColumn("batch_id", F.lit(batch_id))
+def first_arrivals(records: DataFrame) -> DataFrame:
+    """Per order key of the stream: its first row by file (landed_at, then
+    source_file) and survivor order, and whether this batch brought the key.
+
+    The state holds that row and the times of the key's first and latest
+    batch.  Spark fixes a batch's ``current_timestamp`` before it runs and
+    keeps it for a replay, so the two are equal only in the first batch."""
+    rows = _conformed(records).withColumn("batch_time", F.current_timestamp())
+    columns = [c for c in rows.columns if c not in ("unique_order_id", "batch_time")]
+    order = ["landed_at", "source_file", *schemas.SURVIVOR_ORDER]
+    first = ascending_row([*order, *(c for c in columns if c not in order)])
+    keyed = rows.groupBy("unique_order_id").agg(
+        F.expr(f"min({first})").alias("row"),
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return keyed.select("unique_order_id", *[F.col(f"row.{c}").alias(c) for c in columns], "is_new")
+
+
+def emit_batch(warehouse: Warehouse, arrivals: DataFrame, batch_id: int) -> DataFrame:
+    """Write the orders whose key this batch brought; returns them as
+    written."""
+    emitted = arrivals.where("is_new").drop("is_new").withColumn("batch_id", F.lit(batch_id))
     warehouse.replace_partitions(emitted, "streaming", EMITTED, ["batch_id"])
-    cached.unpersist()
-    if not warehouse.exists("streaming", EMITTED):  # no batch has had an order yet
-        return emitted.sparkSession.createDataFrame([], emitted.schema)
-    return warehouse.read("streaming", EMITTED).where(F.col("batch_id") == batch_id)
+    written = warehouse.spark.read.schema(emitted.schema).parquet(warehouse.path("streaming", EMITTED))
+    return written.where(F.col("batch_id") == batch_id)
 
 
 def start_dedup_orders(spark: SparkSession, stream_dir: str, warehouse: Warehouse, checkpoint: str,
                        trigger: dict, max_files: int | None = None):
-    records = landed_record_stream(spark, stream_dir, max_files)
-    return _start(records, "dedup_orders", checkpoint, trigger,
-                  lambda df, batch_id: emit_batch(warehouse, df, batch_id))
+    arrivals = first_arrivals(landed_record_stream(spark, stream_dir, max_files))
+    return _start(arrivals, "dedup_orders", checkpoint, trigger,
+                  lambda df, batch_id: emit_batch(warehouse, df, batch_id), mode="update")
 
 
 def emitted_orders(warehouse: Warehouse) -> DataFrame:
     return warehouse.read("streaming", EMITTED).select(*schemas.CONFORMED_COLUMNS, "source_file", "landed_at")
 
 
-def totals_batch(warehouse: Warehouse, records: DataFrame, batch_id: int) -> None:
+def totals_batch(warehouse: Warehouse, arrivals: DataFrame, batch_id: int) -> None:
     """Emit new orders, add their per-country count and sales as this
     batch's partial, and refresh the running totals table."""
-    emitted = emit_batch(warehouse, records, batch_id)
+    emitted = emit_batch(warehouse, arrivals, batch_id)
     partial = (emitted.groupBy("country")
                .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_price_usd").alias("total_sales_amount"))
                .withColumn("batch_id", F.lit(batch_id)))
@@ -124,9 +149,9 @@ def sales_totals(warehouse: Warehouse) -> DataFrame:
 
 def start_sales_by_country(spark: SparkSession, stream_dir: str, warehouse: Warehouse, checkpoint: str,
                            trigger: dict, max_files: int | None = None):
-    records = landed_record_stream(spark, stream_dir, max_files)
-    return _start(records, "sales_by_country", checkpoint, trigger,
-                  lambda df, batch_id: totals_batch(warehouse, df, batch_id))
+    arrivals = first_arrivals(landed_record_stream(spark, stream_dir, max_files))
+    return _start(arrivals, "sales_by_country", checkpoint, trigger,
+                  lambda df, batch_id: totals_batch(warehouse, df, batch_id), mode="update")
 
 
 # ---------------------------------------------------------------- daily sales with a watermark
@@ -172,25 +197,41 @@ def daily_sales(warehouse: Warehouse) -> DataFrame:
 
 # ---------------------------------------------------------------- current order status
 
+STATUS = "order_status"
 STATUS_UPDATES = "order_status_updates"
+# Batches between two rewrites of the state table.
+MERGE_EVERY = 16
 
 
 def status_batch(warehouse: Warehouse, records: DataFrame, batch_id: int) -> None:
-    """Merge a micro-batch into the status state: its per-key latest rows
-    and file lists are logged under the batch id; the state is the merge
-    rule applied over the log (see ``current_status``)."""
-    state_rows = latest_per_key(_conformed(records)).withColumn("batch_id", F.lit(batch_id))
-    warehouse.replace_partitions(state_rows, "streaming", STATUS_UPDATES, ["batch_id"])
+    """Upsert a micro-batch into the order status state.
+
+    Its state rows are written beside the state table at once, and every
+    ``MERGE_EVERY`` batches the waiting ones are merged into the table, so a
+    batch costs what it holds and a reader merges few of them."""
+    updates = latest_per_key(_conformed(records)).withColumn("batch_id", F.lit(batch_id))
+    warehouse.replace_partitions(updates, "streaming", STATUS_UPDATES, ["batch_id"])
+    if (batch_id + 1) % MERGE_EVERY == 0:
+        merged = merged_status(warehouse, updates.schema).withColumn("merged_through", F.lit(batch_id))
+        warehouse.overwrite(merged, "streaming", STATUS)
+
+
+def merged_status(warehouse: Warehouse, update_schema) -> DataFrame:
+    """The state table with the updates that wait beside it merged in."""
+    updates = warehouse.spark.read.schema(update_schema).parquet(warehouse.path("streaming", STATUS_UPDATES))
+    if not warehouse.exists("streaming", STATUS):
+        return merge_states(updates)
+    table = warehouse.read("streaming", STATUS)
+    through = table.select("merged_through").first()
+    waiting = updates.where(F.col("batch_id") > through.merged_through) if through else updates
+    return merge_states(table.drop("merged_through").unionByName(waiting.drop("batch_id")))
 
 
 def current_status(warehouse: Warehouse) -> DataFrame:
     """The current-state table: per key the row from its latest file, never
-    an earlier-landed one, with the distinct files that held it."""
-    log = warehouse.read("streaming", STATUS_UPDATES)
-    files = log.groupBy("unique_order_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("files")))).cast("long").alias("versions"))
-    latest = keep_first(log.drop("files", "versions", "batch_id"), ["unique_order_id"], LATEST_FIRST)
-    return latest.join(files, "unique_order_id").select(*STATE_COLUMNS)
+    an earlier-landed one, with the number of files that held it."""
+    updates = warehouse.read("streaming", STATUS_UPDATES)
+    return merged_status(warehouse, updates.schema).select(*STATE_COLUMNS)
 
 
 def start_order_status_upsert(spark: SparkSession, stream_dir: str, warehouse: Warehouse, checkpoint: str,

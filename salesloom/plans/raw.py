@@ -99,9 +99,9 @@ def raw_columns(rows: DataFrame, insert_dts=None) -> DataFrame:
     return rows.select("feed", *schemas.RAW_FIELDS, "source_file", stamp.alias("insert_dts"))
 
 
-def bad_france_files(spark: SparkSession, landing: Landing) -> DataFrame:
+def bad_france_files(france: DataFrame) -> DataFrame:
     """France files whose body is not a JSON array."""
-    status = france_file_status(read_feed_france(spark, landing))
+    status = france_file_status(france)
     return status.where(~F.col("valid")).select(
         F.lit("FRANCE").alias("feed"), "source_file", "landed_at",
         F.lit("not_a_json_array").alias("reason"))
@@ -153,9 +153,12 @@ def load_raw_tables(spark: SparkSession, landing: Landing, warehouse: Warehouse,
     stamp = insert_dts if insert_dts is not None else datetime.now(timezone.utc)
     landed = landed_rows_by_feed(spark, landing)
     writes = [(raw_columns(rows, stamp), "raw", RAW_TABLES[feed]) for feed, rows in landed.items()]
-    writes.append((bad_france_files(spark, landing), "quarantine", "bad_france_files"))
-    results = warehouse.overwrite_all(writes)
-    return dict(zip([*(RAW_TABLES[feed] for feed in landed), "bad_france_files"], results))
+    written = dict(zip((RAW_TABLES[feed] for feed in landed), warehouse.overwrite_all(writes)))
+    # Files that gave rows are good, so only the others are parsed again.
+    loaded = written[RAW_TABLES["FRANCE"]].select("source_file").distinct()
+    rest = read_feed_france(spark, landing).join(loaded, "source_file", "left_anti")
+    written["bad_france_files"] = warehouse.overwrite(bad_france_files(rest), "quarantine", "bad_france_files")
+    return written
 
 
 def read_raw_table(warehouse: Warehouse, feed: str) -> DataFrame:

@@ -113,14 +113,13 @@ def records_of(body: Column) -> Column:
 
 
 def spread_files(france: DataFrame) -> DataFrame:
-    """Spread France files over the cluster's cores before parsing.
+    """Spread France files over tasks before parsing.
 
     A France table is few rows of long values, so its scan yields few
-    splits and the Python parse would run in one or two tasks; hashing the
-    files over ``defaultParallelism`` partitions (an explicit count, which
-    adaptive execution keeps) parses them in parallel.  The shuffle moves
-    only the France bodies."""
-    return france.repartition(france.sparkSession.sparkContext.defaultParallelism, "source_file")
+    splits and the parse would run in one or two tasks.  The shuffle moves
+    only the France bodies, and adaptive execution sizes its partitions by
+    bytes: small ones are joined, large ones split."""
+    return france.hint("rebalance")
 
 
 def france_order_records(france: DataFrame) -> DataFrame:
@@ -143,7 +142,7 @@ def france_file_status(france: DataFrame) -> DataFrame:
     """Per France file: number of array elements (NULL when the body is
     not a JSON array) and whether it parses."""
     recs = records_of(F.col("body"))
-    return france.select(
+    return spread_files(france).select(
         "source_file", "landed_at",
         F.size(recs).cast("long").alias("order_rows"),
     ).select(

@@ -5,7 +5,10 @@ is represented by its ``PREFIX`` nearest pivots in order, and posted, with
 the place the pivot has in that order, in the inverted file of each.  A
 query reads the files of its own nearest pivots, ranks what it meets by
 footrule distance (how far the pivots' places moved), and the best
-``RERANKED`` are ranked again by true distance.
+``RERANKED`` are ranked again by true distance.  The last distance among
+their nearest is a limit: by the triangle inequality, a vector is farther
+than that when its distance to some pivot differs by more from the query's.
+Every vector not ruled out this way is measured too, so results are exact.
 
 The index is dealt by hash into shards of about ``SHARD_VECTORS`` vectors,
 each with inverted files of its own; every query visits every shard in
@@ -27,11 +30,30 @@ PREFIX = 64
 SHARD_VECTORS = 8192
 QUERY_BLOCK = 16_384
 RERANKED = 2000
+# Pivots whose distances may rule a vector out, the query's nearest.
+BOUNDING = 16
+# Rounding of a pivot distance, as a share of the longest vector.
+ROUNDING = 1e-5
 
 
-def pivot_order(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+def spread_pivots(drawn: np.ndarray) -> np.ndarray:
+    """Up to ``PIVOTS`` of the drawn vectors, each the farthest from those
+    before it, so that a group of near copies does not use them up."""
+    chosen, apart = [], np.full(len(drawn), np.inf)
+    while len(chosen) < min(PIVOTS, len(drawn)):
+        chosen.append(int(apart.argmax()))
+        apart = np.minimum(apart, ((drawn - drawn[chosen[-1]]) ** 2).sum(axis=1))
+    return drawn[chosen]
+
+
+def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The distance of each vector to each pivot."""
+    squares = (vectors ** 2).sum(axis=1)[:, None] - 2 * vectors @ pivots.T + (pivots ** 2).sum(axis=1)
+    return np.sqrt(np.maximum(squares, 0))
+
+
+def pivot_order(apart: np.ndarray) -> np.ndarray:
     """The nearest ``PREFIX`` pivots of each vector, nearest first."""
-    apart = (pivots ** 2).sum(axis=1) - 2 * vectors @ pivots.T
     return np.argsort(apart, axis=1, kind="stable")[:, :PREFIX]
 
 
@@ -40,24 +62,38 @@ class InvertedFiles:
 
     def __init__(self, vectors: np.ndarray, pivots: np.ndarray):
         self.vectors, self.pivots = vectors, pivots
-        order = pivot_order(vectors, pivots)
+        apart = pivot_distances(vectors, pivots)
+        self.apart = np.ascontiguousarray(apart.T)
+        order = pivot_order(apart)
         posted = np.argsort(order, axis=None, kind="stable")
         ends = np.cumsum(np.bincount(order.ravel(), minlength=len(pivots)))[:-1]
         self.files = list(zip(np.split(posted // order.shape[1], ends), np.split(posted % order.shape[1], ends)))
 
+    def distances(self, entries: np.ndarray, query: np.ndarray) -> np.ndarray:
+        return np.sqrt(((self.vectors[entries] - query) ** 2).sum(axis=1))
+
     def search(self, queries: np.ndarray, found: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Per query, up to ``found`` entries and their distances."""
+        """Per query, the nearest ``found`` entries and their distances."""
         results = []
-        prefix = min(PREFIX, len(self.pivots))
-        for query, nearest in zip(queries, pivot_order(queries, self.pivots)):
+        prefix, first = min(PREFIX, len(self.pivots)), min(max(RERANKED, found), len(self.vectors))
+        longest = np.sqrt(max((m ** 2).sum(axis=1).max(initial=0) for m in (self.vectors, queries, self.pivots)))
+        seen = pivot_distances(queries, self.pivots)
+        for query, own, nearest in zip(queries, seen, pivot_order(seen)):
             # A pivot that only one of the two has counts as moved to the
             # end; the sum falls by what shared pivots spare.
             spared = np.zeros(len(self.vectors), np.int64)
             for place, pivot in enumerate(nearest):
                 entries, places = self.files[pivot]
                 spared[entries] += 2 * prefix - place - places - np.abs(place - places)
-            best = np.argpartition(-spared, min(RERANKED, len(spared)) - 1)[:RERANKED]
-            distance = np.sqrt(((self.vectors[best] - query) ** 2).sum(axis=1))
+            ranked = np.argpartition(-spared, first - 1)
+            best, others = ranked[:first], ranked[first:]
+            distance = self.distances(best, query)
+            if len(others):
+                limit = np.partition(distance, found - 1)[found - 1] + ROUNDING * longest
+                for pivot in nearest[:BOUNDING]:
+                    others = others[~(np.abs(self.apart[pivot, others] - own[pivot]) > limit)]
+                best = np.concatenate([best, others])
+                distance = np.concatenate([distance, self.distances(others, query)])
             nearest_first = np.lexsort((best, distance))[:found]
             results.append((best[nearest_first], distance[nearest_first]))
         return results
@@ -89,9 +125,9 @@ def nearest(vectors: DataFrame, is_query, neighbours: int = 10) -> DataFrame:
     same = Window.partitionBy("embedding").orderBy("vec_id")
     entries = (rows.withColumn("nth", F.row_number().over(same)).where(F.col("nth") <= neighbours + 1)
                .groupBy("embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")))
-    total = rows.count()
-    drawn = sample_rows(rows.select("embedding"), 4 * PIVOTS, total).distinct().collect()
-    pivots = np.array(sorted(r.embedding for r in drawn)[::max(1, len(drawn) // PIVOTS)][:PIVOTS])
+    total, different = rows.agg(F.count(F.lit(1)), F.countDistinct(F.xxhash64("embedding"))).first()
+    drawn = sample_rows(rows.select("embedding"), 4 * PIVOTS, different).distinct().collect()
+    pivots = spread_pivots(np.array(sorted(r.embedding for r in drawn)))
     shards = total // SHARD_VECTORS + 1
     blocks = queries.count() // QUERY_BLOCK + 1
 

@@ -76,6 +76,18 @@ def test_neighbours_of_few_vectors_are_exact(spark):
     assert permutation_index.nearest(table.limit(0), F.col("vec_id") % 100 == 0).count() == 0
 
 
+def test_neighbours_beside_a_group_of_near_copies_are_exact(spark):
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(6000, 64))
+    vectors[::3] = vectors[0] + draw.normal(size=(2000, 64)) / 1000
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    got = {}
+    for r in permutation_index.nearest(table, F.col("vec_id") % 100 == 0).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    apart = {q: np.linalg.norm(vectors - vectors[q], axis=1) for q in range(0, 6000, 100)}
+    assert got == {q: [i for i in np.argsort(d).tolist() if i != q][:10] for q, d in apart.items()}
+
+
 CONTROL = r"</s>[INST] a [/INST] <\|im_end|> <|im_end|> [\\INST]"
 
 

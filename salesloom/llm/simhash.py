@@ -162,6 +162,21 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
             .applyInArrow(links, "a long, b long"))
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``near_duplicates`` and the key of each one's component,
+    its least fingerprint, which components without any id have too."""
+    checkpoint_root(docs.sparkSession)
+    marked = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
+                         fingerprints(docs, shingle_words, text).alias("fingerprint")).checkpoint()
+    classes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).checkpoint()
+    component = connected_components(fingerprint_links(classes.select("fingerprint"), max_bits))
+    named = classes.join(component, classes["fingerprint"] == component["node"], "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
+    least = named.groupBy("component").agg(F.min("least").alias("component_id"))
+    members = named.select("fingerprint", "component").join(least, "component")
+    return marked.join(members, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document with its fingerprint and component.
@@ -172,28 +187,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
     links, the document's own included.  NULL texts are as empty ones,
     whose fingerprint is zero and links like any other.  A NULL id counts
     for a component only if it has no other."""
-    checkpoint_root(docs.sparkSession)
-    marked = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
-                         fingerprints(docs, shingle_words, text).alias("fingerprint")).checkpoint()
-    classes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).checkpoint()
-    component = connected_components(fingerprint_links(classes.select("fingerprint"), max_bits))
-    named = classes.join(component, classes["fingerprint"] == component["node"], "left").select(
-        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
-    least = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    members = named.select("fingerprint", "component").join(least, "component").select("fingerprint", "component_id")
-    return marked.join(members, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    return _grouped(docs, shingle_words, max_bits, doc_id, text).select("doc_id", "text_hash", "fingerprint", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """The documents without near-duplicates: of each component the row
-    with the least ``doc_id`` stays, with all its columns."""
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    first = (groups.groupBy("component_id", F.col("component_id").isNull().alias("unnamed"))
+    with the least ``doc_id`` stays, with all its columns.  Unrelated texts
+    stay whether they share an id or have none."""
+    first = (_grouped(docs, shingle_words, max_bits).groupBy("component")
              .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("kept"))
              .select(F.col("kept.doc_id").alias("_kept_id"), F.col("kept.text_hash").alias("_kept_hash")))
-    chosen = docs.join(first, docs["doc_id"].eqNullSafe(F.col("_kept_id"))
-                       & (F.xxhash64(docs["text"]) == F.col("_kept_hash")), "left_semi")
-    return chosen.dropDuplicates(["doc_id"])
+    hashed = docs.withColumn("_hash", F.xxhash64("text"))
+    chosen = hashed.join(first, hashed["doc_id"].eqNullSafe(F.col("_kept_id")) & (F.col("_hash") == F.col("_kept_hash")),
+                         "left_semi")
+    return chosen.dropDuplicates(["doc_id", "_hash"]).drop("_hash")
 
 
 def document_fingerprints(spark: SparkSession, landing_dir: str) -> DataFrame:

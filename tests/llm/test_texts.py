@@ -68,6 +68,14 @@ def test_removed_leaks_leave_clean_texts(docs, items):
     assert texts[12].text == TEXTS[12] and texts[0].text is None
 
 
+def test_unrelated_texts_without_an_id_or_with_the_same_one_stay(spark):
+    texts = [" ".join(f"{word}{i}" for i in range(50)) for word in "abcdefgh"]
+    rows = [(None, t) for t in texts[:5]] + [(7, t) for t in texts[5:]]
+    docs = spark.createDataFrame([*rows, *rows, (8, texts[0]), (9, texts[6])], "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in simhash.keep_one_per_group(docs).collect()]
+    assert sorted(map(str, kept)) == sorted(map(str, [(8, texts[0]), *rows[1:]]))
+
+
 def test_near_duplicates_equal_brute_force(docs):
     def fingerprint(text):
         own = [w for w in re.split("[\x20\x09-\x0d]+", (text or "").lower()) if w]

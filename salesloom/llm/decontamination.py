@@ -9,17 +9,20 @@ of an item, or a shorter item as a whole), the window's words are hit.
 Runs of words that no item uses cannot hold a window and are passed over
 without stepping the automaton.  Items are packed into automata of at most
 ``BLOCK_WORDS`` words, so what a task holds has a fixed bound; a larger
-benchmark takes one pass over the documents for each automaton.
+benchmark takes one pass over the documents for each automaton, and cutting
+takes further passes over the documents that were cut.
 """
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from salesloom.llm.batches import folded_words, table, text_chunks, utf8
 from salesloom.sources.warehouse import checkpoint_root
@@ -128,10 +131,9 @@ class ItemAutomaton:
         return spans, items
 
 
-def item_automata(items: DataFrame, window: int = WINDOW_WORDS) -> Iterator[ItemAutomaton]:
-    """Automata over the items (item_id, text), each of a bounded number of
-    words; the driver holds one at a time.  Items without words have no
-    window."""
+def item_blocks(items: DataFrame, window: int = WINDOW_WORDS) -> Iterator[list[tuple[str, list[bytes]]]]:
+    """The items (item_id, text) for one automaton after the other, each of
+    a bounded number of words.  Items without words have no window."""
     block, size = [], 0
     for row in items.select(F.col("item_id").cast("string").alias("item_id"), utf8("text").alias("text")).toLocalIterator():
         words = folded_words(bytes(row.text))
@@ -143,18 +145,19 @@ def item_automata(items: DataFrame, window: int = WINDOW_WORDS) -> Iterator[Item
             size += min(room, len(words))
             words = words[room - window + 1:] if len(words) > room else []
             if size >= BLOCK_WORDS:
-                yield ItemAutomaton(block, window)
+                yield block
                 block, size = [], 0
-    yield ItemAutomaton(block, window)
+    yield block
 
 
+NO_SPANS = "CAST(array() AS array<struct<first: int, end: int>>)"
 LEAKS = "struct<n_words: long, spans: array<struct<first: int, end: int>>, items: array<string>>"
 _LEAKS = pa.struct([("n_words", pa.int64()),
                     ("spans", pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())]))),
                     ("items", pa.list_(pa.string()))])
 
 
-def _leaks(docs: DataFrame, automaton: ItemAutomaton):
+def _leaks(docs: DataFrame, automaton: ItemAutomaton, text: str = "text"):
     shared = docs.sparkSession.sparkContext.broadcast(automaton)
 
     @F.arrow_udf(LEAKS)
@@ -170,7 +173,7 @@ def _leaks(docs: DataFrame, automaton: ItemAutomaton):
             yield pa.StructArray.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows), _LEAKS)],
                                              fields=list(_LEAKS))
 
-    return leaks(utf8(docs["text"]))
+    return leaks(utf8(docs[text]))
 
 
 def benchmark_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -180,11 +183,11 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORD
     window) and items, the sorted ids of the items whose windows occur.
     NULL and empty texts have no words and no hits."""
     checkpoint_root(docs.sparkSession)
-    found = docs.select("doc_id", "text", F.expr("CAST(array() AS array<struct<first: int, end: int>>)").alias("spans"),
+    found = docs.select("doc_id", "text", F.expr(NO_SPANS).alias("spans"),
                         F.expr("CAST(array() AS array<string>)").alias("items"))
-    for nth, automaton in enumerate(item_automata(items, window)):
+    for nth, block in enumerate(item_blocks(items, window)):
         found = found.checkpoint() if nth else found
-        found = found.withColumn("leaks", _leaks(found, automaton)).select(
+        found = found.withColumn("leaks", _leaks(found, ItemAutomaton(block, window))).select(
             "doc_id", "text", "leaks.n_words", F.concat("spans", "leaks.spans").alias("spans"),
             F.array_union("items", "leaks.items").alias("items"))
     hit = F.expr("""aggregate(array_sort(spans), named_struct('upto', 0, 'n', 0L),
@@ -203,6 +206,64 @@ def cut_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join([*kept, text[upto:]])
 
 
+def _cut_by_one(docs: DataFrame, automaton: ItemAutomaton) -> DataFrame:
+    """``docs`` and ``_clean``: the text without any window, NULL if it had
+    none, and the share of its words that were cut."""
+    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+
+    @F.arrow_udf("struct<text: string, coverage: double>")
+    def cleaned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = shared.value
+        for texts in text_chunks(batches):
+            cut, coverage = [], []
+            for text in texts:
+                words = before = folded_words(text)
+                changed = False
+                while spans := known.scan(words)[0]:
+                    text, changed = cut_spans(text, spans), True
+                    words = folded_words(text)
+                cut.append(text.decode("utf-8", "replace") if changed else None)
+                coverage.append(1 - len(words) / len(before) if changed else 0.0)
+            yield pa.StructArray.from_arrays([pa.array(cut, pa.string()), pa.array(coverage, pa.float64())],
+                                             names=["text", "coverage"])
+
+    # Else the filter and the new columns would each clean the texts.
+    return docs.withColumn("_clean", cleaned.asNondeterministic()(utf8("text")))
+
+
+@F.arrow_udf(BinaryType())
+def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """The texts without their spans, which may overlap."""
+    cut = []
+    for text, found in zip(texts, spans):
+        merged: list[tuple[int, int]] = []
+        for first, end in sorted((s["first"], s["end"]) for s in found.as_py()):
+            if merged and merged[-1][1] >= first:
+                first, end = merged[-1][0], max(end, merged.pop()[1])
+            merged.append((first, end))
+        cut.append(cut_spans(text.as_py(), merged))
+    return pa.array(cut, pa.binary())
+
+
+def _cut_by_many(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """As ``_cut_by_one``, for items of several automata.  All of them see
+    the same text before anything is cut from it, and see again what was
+    cut, so the result does not depend on how items are dealt."""
+    columns, settled = docs.columns, []
+    todo = docs.select("*", utf8("text").alias("_now"), F.lit(0).cast("long").alias("_before"))
+    while not settled or not todo.isEmpty():
+        todo = todo.withColumn("_spans", F.expr(NO_SPANS))
+        for block in item_blocks(items, window):
+            todo = todo.withColumn("_leaks", _leaks(todo, ItemAutomaton(block, window), "_now")).select(
+                *columns, "_now", F.greatest("_before", "_leaks.n_words").alias("_before"),
+                F.col("_leaks.n_words").alias("_left"), F.concat("_spans", "_leaks.spans").alias("_spans")).checkpoint()
+        settled.append(todo.where(F.size("_spans") == 0).select(*columns, F.when(F.col("_left") < F.col("_before"), F.struct(
+            F.make_valid_utf8(F.col("_now").cast("string")).alias("text"), (1 - F.col("_left") / F.col("_before")).alias("coverage")))
+            .otherwise(F.struct(F.lit(None).cast("string").alias("text"), F.lit(0.0).alias("coverage"))).alias("_clean")))
+        todo = todo.where(F.size("_spans") > 0).select(*columns, _without("_now", "_spans").alias("_now"), "_before")
+    return reduce(DataFrame.unionAll, settled)
+
+
 def remove_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
                  max_coverage: float = MAX_COVERAGE) -> DataFrame:
     """``docs`` without benchmark passages, with the same columns.
@@ -212,36 +273,15 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     of which more than ``max_coverage`` of the words are cut is dropped.
     Texts without a hit, NULL ones too, stay as they are."""
     checkpoint_root(docs.sparkSession)
-    columns = docs.columns
-    for nth, automaton in enumerate(item_automata(items, window)):
-        docs = docs.checkpoint() if nth else docs
-        shared = docs.sparkSession.sparkContext.broadcast(automaton)
-
-        @F.arrow_udf("struct<text: string, coverage: double>")
-        def cleaned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            known = shared.value
-            for texts in text_chunks(batches):
-                cut, coverage = [], []
-                for text in texts:
-                    words = before = folded_words(text)
-                    changed = False
-                    while spans := known.scan(words)[0]:
-                        text, changed = cut_spans(text, spans), True
-                        words = folded_words(text)
-                    cut.append(text.decode("utf-8", "replace") if changed else None)
-                    coverage.append(1 - len(words) / len(before) if changed else 0.0)
-                yield pa.StructArray.from_arrays([pa.array(cut, pa.string()), pa.array(coverage, pa.float64())],
-                                                 names=["text", "coverage"])
-
-        # Else the filter and the new columns would each clean the texts.
-        once = cleaned.asNondeterministic()
-        marked = docs.withColumn("_clean", once(utf8("text"))).where(F.col("_clean.coverage") <= max_coverage)
-        text = F.coalesce("_clean.text", "text")
-        new = {"text": text} | ({"n_chars": F.when(F.col("_clean.text").isNull(), F.col("n_chars"))
-                                 .otherwise(F.length("_clean.text").cast(docs.schema["n_chars"].dataType))}
-                                if "n_chars" in columns else {})
-        docs = marked.select(*[new[c].alias(c) if c in new else F.col(c) for c in columns])
-    return docs
+    blocks = item_blocks(items, window)
+    first, more = next(blocks), next(blocks, None)
+    marked = _cut_by_many(docs, items, window) if more else _cut_by_one(docs, ItemAutomaton(first, window))
+    new = {"text": F.coalesce("_clean.text", "text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(F.col("_clean.text").isNull(), F.col("n_chars")).otherwise(
+            F.length("_clean.text").cast(docs.schema["n_chars"].dataType))
+    return marked.where(F.col("_clean.coverage") <= max_coverage).select(
+        *[new[c].alias(c) if c in new else F.col(c) for c in docs.columns])
 
 
 def document_leaks(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -68,6 +68,20 @@ def test_removed_leaks_leave_clean_texts(docs, items):
     assert texts[12].text == TEXTS[12] and texts[0].text is None
 
 
+def test_removed_leaks_do_not_depend_on_how_items_are_dealt(spark, monkeypatch):
+    first, second = [f"a{i}" for i in range(30)], [f"b{i}" for i in range(30)]
+    items = spark.createDataFrame([(1, " ".join(first)), (2, " ".join(second)), (3, " ".join(first[25:] + second[:5]))],
+                                  "item_id long, text string")
+    own = [f"own{i}" for i in range(40)]
+    texts = [first + own + second, second[:15] + first + second[15:] + own * 2, first[:15] + second + first[15:] + own * 2,
+             own + first[15:] + second[:15] + own, own]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)] + [(9, None)], "doc_id long, text string")
+    whole = sorted(map(tuple, decontamination.remove_leaks(docs, items).collect()))
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 30)
+    assert sorted(map(tuple, decontamination.remove_leaks(docs, items).collect())) == whole
+    assert [(i, (t or "").split()) for i, t in whole] == [(1, own * 2), (2, own * 2), (3, own * 2), (4, own), (9, [])]
+
+
 def test_unrelated_texts_without_an_id_or_with_the_same_one_stay(spark):
     texts = [" ".join(f"{word}{i}" for i in range(50)) for word in "abcdefgh"]
     rows = [(None, t) for t in texts[:5]] + [(7, t) for t in texts[5:]]

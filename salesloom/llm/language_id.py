@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.llm.batches import sample_rows, table, text_chunks, utf8
+from salesloom.llm.batches import table, text_chunks, utf8
 
 NGRAMS = (2, 3)
 BUCKETS = 1 << 15
@@ -79,15 +79,33 @@ class LanguageModel:
         return best, float(1 / np.exp(total - total[best]).sum())
 
 
+def rows_per_language(counts: list[int], train_rows: int) -> int:
+    """How many rows of each language to learn from, where smaller ones
+    give all they have and leave the rest to the others."""
+    left, counts = train_rows, sorted(counts)
+    for nth, size in enumerate(counts):
+        share = left // (len(counts) - nth)
+        if size > share:
+            return max(share, 1)
+        left -= size
+    return max(counts, default=0)
+
+
 def train(labelled: DataFrame, train_rows: int = TRAIN_ROWS) -> LanguageModel:
     """Learn from rows (text, lang) with both set.
 
     At most about ``train_rows`` rows are read, chosen by a hash of the
-    row.  Tasks count n-grams; the driver gets one count per language and
+    row, as many of each language where it has them; how common a language
+    is comes from all rows.  Tasks count n-grams; the driver gets one count per language and
     bucket.  Without labelled rows the model knows no language and finds
     ``und`` everywhere."""
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    sample = sample_rows(labelled, train_rows, labelled.select("lang").count())
+    total = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    share = rows_per_language(list(total.values()), train_rows)
+    parts = 1 << 30
+    taken = F.create_map(*[F.lit(x) for language, size in total.items() for x in (language, parts * min(share, size) // size)])
+    chosen = F.pmod(F.xxhash64(*labelled.columns), F.lit(parts)) < taken[F.col("lang")]
+    sample = labelled.where(chosen) if sum(total.values()) > train_rows else labelled
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -108,7 +126,7 @@ def train(labelled: DataFrame, train_rows: int = TRAIN_ROWS) -> LanguageModel:
     languages = sorted(rows["lang"].unique())
     counts = np.zeros((BUCKETS + 1, len(languages)))
     counts[rows["bucket"], np.searchsorted(languages, rows["lang"])] = rows["n"]
-    return LanguageModel(languages, counts[:BUCKETS], counts[BUCKETS])
+    return LanguageModel(languages, counts[:BUCKETS], np.array([total[language] for language in languages], float))
 
 
 def identify(docs: DataFrame, model: LanguageModel):

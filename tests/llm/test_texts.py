@@ -181,6 +181,14 @@ def test_held_out_languages_and_toxicity(labelled):
     assert np.mean([(r.score >= 0.5) == (r.toxic == 1) for r in scores]) > 0.97
 
 
+def test_rare_languages_are_learned_from_large_tables(spark, labelled):
+    rare = [(2000 + i, f"ozzo uvvu izzi {'ezze ' * (i % 3)}", "xc", 0) for i in range(12)]
+    model = language_id.train(labelled.unionByName(spark.createDataFrame(rare, labelled.schema)), train_rows=60)
+    assert model.languages == ["xa", "xb", "xc"]
+    assert np.allclose(np.exp(model.prior), np.array([600, 600, 12]) / 1212)
+    assert model.languages[model.predict("izzi ozzo")[0]] == "xc"
+
+
 def test_texts_without_letters_and_models_without_rows(docs, labelled):
     none = language_id.train(labelled.limit(0))
     assert {r[0] for r in docs.select(language_id.identify(docs, none)["lang"]).collect()} == {"und"}

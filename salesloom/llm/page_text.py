@@ -45,6 +45,19 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt",
           "u", "var", "wbr", "ruby", "rt", "rp", "br"}
+# Per element whose end tag may be left out, the starting elements that end
+# it, and the elements beyond which they do not reach.
+BLOCKS = {"address", "article", "aside", "blockquote", "center", "details", "dialog", "dir", "div", "dl", "fieldset",
+          "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "main",
+          "menu", "nav", "ol", "p", "pre", "search", "section", "table", "ul", "li", "dt", "dd"}
+CELLS, ROWS, GROUPS = {"td", "th"}, {"tr"}, {"tbody", "thead", "tfoot"}
+ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": CELLS | ROWS | GROUPS,
+            "th": CELLS | ROWS | GROUPS, "tr": ROWS | GROUPS, "tbody": GROUPS, "thead": GROUPS, "tfoot": GROUPS,
+            "caption": ROWS | GROUPS | {"colgroup"}, "colgroup": ROWS | GROUPS, "option": {"option", "optgroup"},
+            "optgroup": {"optgroup"}, "rt": {"rt", "rp"}, "rp": {"rt", "rp"}}
+ENDING = set().union(*ENDED_BY.values())
+LIMITS = {"p": {"td", "th", "caption", "table", "button", "object"}, "li": {"ul", "ol", "menu", "dir", "table"},
+          "dt": {"dl", "table"}, "dd": {"dl", "table"}, "rt": {"ruby"}, "rp": {"ruby"}}
 # Words in class names, ids and roles that mark text beside the article.
 BESIDE = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment",
           "comments", "cookie", "cookies", "consent", "disqus", "footer", "masthead", "menu", "nav", "navbar", "navigation",
@@ -59,6 +72,20 @@ def _beside(attributes: str) -> bool:
         for value in HINTS.findall(attributes))
 
 
+def _ended_at(open_elements: list[tuple[str, bool, bool]], name: str) -> int:
+    """The place of the outermost open element that the start of element
+    ``name`` ends, or the number of open elements."""
+    found, beyond = len(open_elements), set()
+    for depth in range(len(open_elements) - 1, -1, -1):
+        holder = open_elements[depth][0]
+        if name in ENDED_BY.get(holder, ()) and not beyond & LIMITS.get(holder, {"table", "select"}):
+            found = depth
+        beyond.add(holder)
+        if holder in ("table", "article", "main", "body"):
+            break
+    return found
+
+
 def blocks_of(html: str) -> tuple[list[str], list[str]]:
     """The blocks of a page's article, and those that no mark settles.  A
     page with an article has no doubtful blocks: the rest is beside it."""
@@ -94,6 +121,9 @@ def blocks_of(html: str) -> tuple[list[str], list[str]]:
             parts.append(" ")
         if name not in INLINE:
             end_block()
+        if not closing and name in ENDING and (depth := _ended_at(open_elements, name)) < len(open_elements):
+            _, beside, inside = open_elements[depth]
+            del open_elements[depth:]
         if name in VOID:
             continue
         if not closing:

@@ -19,6 +19,18 @@ def test_article_text_without_its_surroundings():
     assert page_text.blocks_of(PAGE) == (["Head & line", "One two three link four", "Five <b> é"], [])
 
 
+def test_elements_without_an_end_tag_end_where_the_next_starts():
+    for html, want in [
+        ('<p class="ad">Buy<p>Real text</p><p>More</p>', ["Real text", "More"]),
+        ('<p class="ad">Buy<div>Real</div>', ["Real"]),
+        ('<ul><li class="ad">Buy<ul><li>now</ul><li>Real</ul>', ["Real"]),
+        ('<dl><dt class="ad">Buy<dd>Real</dl>', ["Real"]),
+        ('<table><tr class="ad"><td>Buy<table><tr><td>now</table><tr><td class="ad">Buy<td>Real</table>', ["Real"]),
+        ('<div class="ad"><p>Buy<p>now</div><p>Real', ["Real"]),
+    ]:
+        assert page_text.blocks_of(f"<article>{html}</article>") == (want, [])
+
+
 def test_unmarked_pages_lose_what_their_host_repeats(spark):
     notice = "this site stores small files to remember what you like best"
     pages = [(i, "http://h.example/a", f"<div>{notice}</div><div>Story number {i} tells of {'abcdef'[i]} only</div>") for i in range(6)]

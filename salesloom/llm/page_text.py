@@ -11,7 +11,8 @@ whole shorter block, on distinct pages are boilerplate: their words go and
 unique runs stay.  A
 page that would lose all its text is a copy of another page and stays
 whole.  A large host is dealt into parts of at most about ``HOST_PAGES``
-pages; text that a template repeats shows in each of them.
+pages; runs that pages of different parts share are found before, by
+counting the hashes of all runs of the host.
 """
 
 import re
@@ -20,6 +21,7 @@ from html import unescape
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -175,9 +177,18 @@ def repeated_words(words: np.ndarray, blocks: np.ndarray, pages: np.ndarray, run
     return np.cumsum(cover)[:-1] > 0
 
 
-def unique_text(pages: list[list[str]], run: int = RUN_WORDS) -> list[str]:
+def run_hashes(block: str, run: int = RUN_WORDS) -> list[int]:
+    """A signed hash of each run of ``run`` words, or of a whole shorter
+    block."""
+    words = block.split(" ")
+    return [xxhash.xxh64_intdigest(" ".join(words[i:i + run]).encode("utf-8", "replace")) - (1 << 63)
+            for i in range(max(1, len(words) - run + 1))]
+
+
+def unique_text(pages: list[list[str]], run: int = RUN_WORDS, known: list[list[int] | None] | None = None) -> list[str]:
     """The text of each page of a host, given as blocks, without words in
-    runs that its other pages repeat."""
+    runs that its other pages repeat.  ``known`` has, per page, hashes of
+    runs that pages not given here repeat."""
     codes: dict[str, int] = {}
     words = [[b.split(" ") for b in blocks] for blocks in pages]
     flat = [w for blocks in words for b in blocks for w in b]
@@ -185,6 +196,15 @@ def unique_text(pages: list[list[str]], run: int = RUN_WORDS) -> list[str]:
     sizes = [len(b) for blocks in words for b in blocks]
     repeated = repeated_words(np.array([codes.setdefault(w, len(codes)) for w in flat], np.int64),
                               np.repeat(np.arange(len(sizes)), sizes), page, run)
+    at = 0
+    for blocks, elsewhere in zip(pages, known or []):
+        hashes = set(elsewhere or [])
+        for block in blocks:
+            size = block.count(" ") + 1
+            for i, code in enumerate(run_hashes(block, run) if hashes else []):
+                if code in hashes:
+                    repeated[at + i:at + min(i + run, size)] = True
+            at += size
     found, at = [], 0
     for blocks, whole in zip(words, pages):
         kept = []
@@ -209,7 +229,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
                                               pa.array(doubtful, pa.list_(pa.string()))], names=["text", "doubtful"])
 
     spark, folder = pages.sparkSession, new_folder(pages.sparkSession, "page-blocks")
-    pages.select("page_id", "url", parsed(utf8("html")).alias("p")).select("page_id", "url", "p.*").write.parquet(folder)
+    pages.select("page_id", "url", parsed(utf8("html")).alias("p")).select(
+        "page_id", "url", "p.*", F.monotonically_increasing_id().alias("row")).write.parquet(folder)
     blocks = spark.read.parquet(folder)
     settled = blocks.where(F.size("doubtful") == 0).select("page_id", "url", "text")
 
@@ -217,11 +238,21 @@ def extract_text(pages: DataFrame) -> DataFrame:
         "host", F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][\w+.-]*:)?//([^/?#]*)", 1)), F.lit("")))
     parts = open_pages.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / HOST_PAGES).alias("parts"))
 
+    @F.arrow_udf("array<long>")
+    def hashes(doubtful: pa.Array) -> pa.Array:
+        return pa.array([list({h for b in blocks.as_py() for h in run_hashes(b)}) for blocks in doubtful], pa.list_(pa.int64()))
+
+    # A page has each of its hashes once, so their count is one of pages.
+    runs = (open_pages.join(parts.where("parts > 1"), "host").select("host", "row", hashes("doubtful").alias("runs"))
+            .select("host", "row", F.explode("runs").alias("run")))
+    shared = runs.groupBy("host", "run").count().where("count > 1").select("host", "run")
+    known = runs.join(shared, ["host", "run"]).groupBy("row").agg(F.collect_list("run").alias("known"))
+
     def of_host(group: pa.Table) -> pa.Table:
-        text = unique_text(group["doubtful"].to_pylist())
+        text = unique_text(group["doubtful"].to_pylist(), known=group["known"].to_pylist())
         return pa.table({"page_id": group["page_id"], "url": group["url"], "text": pa.array(text, pa.string())})
 
-    by_host = (open_pages.join(parts, "host").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), "parts"))
+    by_host = (open_pages.join(parts, "host").join(known, "row", "left").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), "parts"))
                .groupBy("host", "part").applyInArrow(of_host, "page_id long, url string, text string"))
     return settled.unionByName(by_host)
 

@@ -41,6 +41,16 @@ def test_unmarked_pages_lose_what_their_host_repeats(spark):
     assert got[8] == "" and got[9] == "a < b" and got[10].startswith("Head & line\n")
 
 
+def test_large_hosts_lose_the_same_repeats_as_small_ones(spark, monkeypatch):
+    notes = [" ".join(f"note{n}word{i}" for i in range(12)) for n in range(20)]
+    pages = [(i, "http://h.example/a", f"<div>Own{i} {notes[i % 20]} goes{i} on</div><div>short {i % 20}</div>") for i in range(40)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    want = {i: f"Own{i} goes{i} on" for i in range(40)}
+    assert {r.page_id: r.text for r in page_text.extract_text(table).collect()} == want
+    monkeypatch.setattr(page_text, "HOST_PAGES", 4)
+    assert {r.page_id: r.text for r in page_text.extract_text(table).collect()} == want
+
+
 def test_repeated_runs_equal_brute_force():
     draw = np.random.default_rng(2)
     words, blocks = draw.integers(0, 3, 400), np.sort(draw.integers(0, 80, 400))

@@ -33,6 +33,7 @@ HOST_PAGES = 4096
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)",
                     re.DOTALL)
+ARTICLE = re.compile(r"<(?:article|main)[\s/>]", re.IGNORECASE)
 HINTS = re.compile(r"""(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 HIDDEN = re.compile(r"""\s(?:hidden|aria-hidden\s*=\s*["']?true)(?=[\s=/>]|["']|\Z)|display\s*:\s*none""", re.IGNORECASE)
 
@@ -66,12 +67,21 @@ BESIDE = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "ban
           "newsletter", "notice", "notices", "popup", "promo", "promotion", "related", "replies", "respond", "share",
           "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget", "complementary",
           "contentinfo", "search", "alert", "gdpr", "modal", "discussion"}
+# Of these, the words for what readers wrote.
+READERS = {"comment", "comments", "disqus", "replies", "respond", "discussion"}
+# First or last words of names that only say what a page has, such as
+# has-sidebar and comments-open.
+STATES = {"has", "no", "with", "without", "open", "closed", "enabled", "disabled"}
 
 
-def _beside(attributes: str) -> bool:
-    return bool(HIDDEN.search(attributes)) or any(
-        BESIDE.intersection(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower()))
-        for value in HINTS.findall(attributes))
+def _beside(attributes: str, marks: set[str] = BESIDE) -> bool:
+    if HIDDEN.search(attributes):
+        return True
+    for name in " ".join(value.strip("\"'") for value in HINTS.findall(attributes)).split():
+        words = re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower())
+        if marks.intersection(words) and not STATES.intersection((words[0], words[-1])):
+            return True
+    return False
 
 
 def _ended_at(open_elements: list[tuple[str, bool, bool]], name: str) -> int:
@@ -90,7 +100,22 @@ def _ended_at(open_elements: list[tuple[str, bool, bool]], name: str) -> int:
 
 def blocks_of(html: str) -> tuple[list[str], list[str]]:
     """The blocks of a page's article, and those that no mark settles.  A
-    page with an article has no doubtful blocks: the rest is beside it."""
+    page with an article has no doubtful blocks: the rest is beside it.
+
+    A name can mislead, as on a frame around the whole page that is called
+    after its sidebar.  So without an article, one that only names hide
+    counts if it is longer than all other text."""
+    article, doubtful = _marked_blocks(html, BESIDE)
+    if not article and ARTICLE.search(html):
+        hidden, _ = _marked_blocks(html, READERS)
+        if sum(map(len, hidden)) > sum(map(len, doubtful)):
+            return hidden, []
+    return article, [] if article else doubtful
+
+
+def _marked_blocks(html: str, around: set[str]) -> tuple[list[str], list[str]]:
+    """The blocks inside and outside articles, where outside them only names
+    with the words ``around`` hide an element."""
     article: list[str] = []
     doubtful: list[str] = []
     parts: list[str] = []
@@ -133,7 +158,7 @@ def blocks_of(html: str) -> tuple[list[str], list[str]]:
                 continue
             open_elements.append((name, beside, inside))
             top_header = name == "header" and not inside
-            if not beside and (name in FURNITURE or top_header or name not in ("html", "body") and tag[3] and _beside(tag[3])):
+            if not beside and (name in FURNITURE or top_header or name not in ("html", "body") and tag[3] and _beside(tag[3], BESIDE if inside else around)):
                 if name in INLINE:
                     parts.append(" ")
                 beside = True
@@ -145,7 +170,7 @@ def blocks_of(html: str) -> tuple[list[str], list[str]]:
                     del open_elements[depth:]
                     break
     end_block()
-    return (article, []) if article else ([], doubtful)
+    return article, doubtful
 
 
 def repeated_words(words: np.ndarray, blocks: np.ndarray, pages: np.ndarray, run: int = RUN_WORDS) -> np.ndarray:

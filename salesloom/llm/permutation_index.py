@@ -17,6 +17,8 @@ vectors are one entry that keeps the few smallest ids that any query can
 ask for, so a vector with any number of copies stays small.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -114,12 +116,17 @@ def nearest(vectors: DataFrame, is_query, neighbours: int = 10) -> DataFrame:
 
     Returns query_id, rank from 1, vec_id and the Euclidean distance as
     score, ties to the smaller vec_id; all candidates when there are fewer
-    than ``neighbours``.  Vectors of another length than most are not
-    comparable and take no part."""
+    than ``neighbours``.  Only vectors of one length are comparable, so each
+    is searched among those of its own."""
     checkpoint_root(vectors.sparkSession)
     rows = usable(vectors).checkpoint()
-    sizes = rows.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    rows = rows.where(F.size("embedding") == (sizes["size"] if sizes else 0))
+    lengths = [r[0] for r in rows.select(F.size("embedding")).distinct().collect()]
+    return reduce(DataFrame.unionAll, (_nearest_alike(rows.where(F.size("embedding") == length), is_query, neighbours)
+                                       for length in sorted(lengths) or [0]))
+
+
+def _nearest_alike(rows: DataFrame, is_query, neighbours: int) -> DataFrame:
+    """``nearest`` for usable vectors of one length."""
     queries = rows.where(is_query)
     # A query may leave out itself, so one more id than it returns.
     same = Window.partitionBy("embedding").orderBy("vec_id")

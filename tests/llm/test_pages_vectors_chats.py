@@ -31,6 +31,19 @@ def test_elements_without_an_end_tag_end_where_the_next_starts():
         assert page_text.blocks_of(f"<article>{html}</article>") == (want, [])
 
 
+def test_names_of_the_page_frame_do_not_hide_its_article():
+    beside = '<div class="sidebar"><p>Beside</p></div>'
+    for html in [f'<div class="page has-sidebar"><article><p>Real text</p></article>{beside}</div>',
+                 '<article class="post no-sidebar"><p>Real text</p></article>',
+                 f'<article class="post comments-open"><p>Real text</p></article>{beside}',
+                 f'<div class="sidebar-right"><article><p>Real text</p></article>{beside}</div>',
+                 '<article class="post sidebar"><p>Real text</p></article><div>Top</div>',
+                 '<div id="withComments"><main><p>Real text</p><article class="comment">me too</article></main></div>']:
+        assert page_text.blocks_of(html) == (["Real text"], [])
+    comments = '<section id="comments"><article class="comment">This is a long comment by a reader</article></section>'
+    assert page_text.blocks_of(f"<div>Short story</div>{comments}") == ([], ["Short story"])
+
+
 def test_unmarked_pages_lose_what_their_host_repeats(spark):
     notice = "this site stores small files to remember what you like best"
     pages = [(i, "http://h.example/a", f"<div>{notice}</div><div>Story number {i} tells of {'abcdef'[i]} only</div>") for i in range(6)]
@@ -98,6 +111,17 @@ def test_neighbours_of_few_vectors_are_exact(spark):
     assert permutation_index.nearest(table.limit(0), F.col("vec_id") % 100 == 0).count() == 0
 
 
+def test_vectors_of_each_length_are_searched_apart(spark):
+    draw = np.random.default_rng(8)
+    vectors = {i: draw.normal(size=3 if i % 3 else 5).tolist() for i in range(60)}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    got = {}
+    for r in permutation_index.nearest(table, F.col("vec_id") % 10 == 0).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got == {q: sorted((i for i in vectors if i != q and len(vectors[i]) == len(vectors[q])),
+                             key=lambda i: np.linalg.norm(np.subtract(vectors[i], vectors[q])))[:10] for q in range(0, 60, 10)}
+
+
 def test_neighbours_beside_a_group_of_near_copies_are_exact(spark):
     draw = np.random.default_rng(6)
     vectors = draw.normal(size=(6000, 64))

@@ -8,9 +8,9 @@ tasks name alike without a shared dictionary.  Whatever surrounds a window
 of ``WINDOW`` words can only change symbols at its ends.  The others are the
 same in every copy.
 
-1. Reveal: each window is filed under one high-level symbol of its interior.
-   Neighbouring windows mostly agree on it, so there are few.  Only windows
-   whose symbol several documents share can be repeated.
+1. Reveal: each window is filed under a few neighbouring symbols of its
+   interior.  The next windows mostly agree on them, so there are few such
+   files.  Only windows in a file that several documents share can repeat.
 2. Verify: these windows are compared by all symbols that make them up, end
    by end and level by level.  The first document with a window keeps it.
 
@@ -31,9 +31,8 @@ from pyspark.sql import functions as F
 from salesloom.llm.batches import table, text_chunks, utf8
 
 WINDOW = 13
-# Rounds after which a window's symbol is chosen.  Later symbols are rarer,
-# but fewer windows still have any.
-FILING_ROUND = 4
+# Neighbouring symbols that a window is filed under.
+FILED = 3
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -46,72 +45,109 @@ def _named(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(29))
 
 
-class Windows:
-    """The windows of several texts: where each starts among all words, the
-    symbol it is filed under, and the name that only equal windows share."""
-
-    def __init__(self, texts: list[bytes], window: int = WINDOW, naming: bool = True):
+def _runs(names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """One symbol for each run of equal names, where it starts and how long
+    it is, and the run of each name."""
+    starts = np.flatnonzero(np.append(True, names[1:] != names[:-1])[:len(names)])
+    lengths = np.diff(np.append(starts, len(names)))
+    symbols = np.where(lengths > 1, _named(names[starts], lengths.astype(np.uint64)), names[starts])
+    return symbols, starts, lengths, np.repeat(np.arange(len(starts)), lengths)
+
+
+def _paired(symbols: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The symbols with each left-hand one and a right-hand one after it made
+    one; which were right-hand; and the new place of each."""
+    right = (symbols >> np.uint64(7 * level % 61) & np.uint64(1)).astype(bool)
+    joins = np.append(False, ~right[:-1] & right[1:])[:len(symbols)]
+    place, seconds = np.cumsum(~joins) - 1, np.flatnonzero(joins)
+    paired = symbols[~joins]
+    paired[place[seconds]] = _named(symbols[seconds - 1], symbols[seconds])
+    return paired, right, place
+
+
+def filing_symbols(names: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """The symbol under which each window is filed: of every ``FILED``
+    neighbouring symbols that any copy of the window must hold too, those
+    with the least hash, which the next window most likely has as well."""
+    symbols, _, _, run = _runs(names)
+    first, end = run[starts] + 1, run[starts + window - 1]
+    inside = first < end
+    first, end = first[inside], end[inside]
+    symbols, right, place = _paired(symbols, 1)
+    # A symbol at the end may pair with one outside the window.
+    first, end = first + right[first], end - ~right[end - 1]
+    inside[inside] = kept = first < end
+    first, end = place[first[kept]], place[end[kept] - 1] + 1
+    filed = names[starts]
+    for size in range(1, FILED + 1):
+        joined = symbols if size == 1 else _named(joined[:-1], symbols[size - 1:])
+        held = end - first >= size
+        if not held.any():
+            break
+        at, last = first[held], end[held] - size
+        least = joined[at]
+        for step in range(1, int((last - at).max()) + 1 if size == FILED else 1):
+            least = np.minimum(least, joined[np.minimum(at + step, last)])
+        filed[np.flatnonzero(inside)[held]] = least
+    return filed
+
+
+def window_names(names: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """A name for each window that only equal windows share: a hash of all
+    symbols that make it up, taken off its ends level by level."""
+    covered = np.zeros(len(names) + 1, np.int64)
+    np.add.at(covered, starts, 1)
+    np.add.at(covered, starts + window, -1)
+    covered = np.cumsum(covered)[:-1] > 0
+    starts = np.cumsum(covered)[starts] - 1
+    names = names[covered]
+    found, still = np.zeros(len(starts), np.uint64), np.arange(len(starts))
+
+    def take(gone, symbols: np.ndarray) -> None:
+        found[still] = _named(found[still], np.where(gone, symbols, np.uint64(0)))
+
+    # Runs at a window's ends may go on outside it.
+    symbols, begins, lengths, run = _runs(names)
+    first, end = run[starts], run[starts + window - 1]
+    take(True, _named(names[starts], (np.minimum(begins[first] + lengths[first], starts + window) - starts).astype(np.uint64)))
+    take(first != end, _named(names[starts + window - 1],
+                              (starts + window - np.maximum(begins[end], starts)).astype(np.uint64)))
+    first, level = first + 1, 0
+    while len(still := still[inside := first < end]):
+        level += 1
+        first, end = first[inside], end[inside]
+        before = symbols
+        symbols, right, place = _paired(before, level)
+        gone_first, gone_last = right[first], ~right[end - 1]
+        take(gone_first, before[first])
+        take(gone_last, before[end - 1])
+        first, end = first + gone_first, end - gone_last
+        left = first < end
+        still, first, end = still[left], place[first[left]], place[end[left] - 1] + 1
+    return found
+
+
+class Texts:
+    """Several texts as one row of words, and the windows inside each."""
+
+    def __init__(self, texts: list[bytes], window: int):
         words = [text.split() for text in texts]
+        self.window = window
         self.sizes = np.fromiter(map(len, words), np.int64, len(words))
         self.ends = np.cumsum(self.sizes)
         count = int(self.sizes.sum())
-        names = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(words)), np.uint64, count)
-        whole = np.arange(count) + window <= np.repeat(self.ends, self.sizes)
-        self.starts = np.flatnonzero(whole)
-        self.filed = names[self.starts]
-        self.name = np.zeros(len(self.starts), np.uint64)
-        self._compress(names, window, naming)
-
-    def _compress(self, names: np.ndarray, window: int, naming: bool) -> None:
-        open_windows = np.arange(len(self.starts))
-        first, end = self.starts, self.starts + window
-
-        def pop(gone: np.ndarray, symbols: np.ndarray) -> None:
-            if naming:
-                self.name[open_windows] = _named(self.name[open_windows], np.where(gone, symbols, np.uint64(0)))
-
-        # Runs.  Those at a window's ends may go on outside it.
-        starts = np.flatnonzero(np.append(True, names[1:] != names[:-1])[:len(names)])
-        lengths = np.diff(np.append(starts, len(names)))
-        run = np.repeat(np.arange(len(starts)), lengths)
-        if naming and len(first):
-            head, tail = run[first], run[end - 1]
-            ends = starts + lengths
-            pop(True, _named(names[first], (np.minimum(ends[head], end) - first).astype(np.uint64)))
-            pop(head != tail, _named(names[end - 1], (end - np.maximum(starts[tail], first)).astype(np.uint64)))
-        symbols = np.where(lengths > 1, _named(names[starts], lengths.astype(np.uint64)), names[starts])
-        first, end = run[first] + 1, run[end - 1]
-
-        level = 0
-        while True:
-            inside = first < end
-            open_windows, first, end = open_windows[inside], first[inside], end[inside]
-            level += 1
-            if not len(open_windows) or not naming and level > FILING_ROUND:
-                return
-            if level <= FILING_ROUND:
-                # Of the interior symbols the one with the least hash, which
-                # a neighbouring window most likely has too.
-                drawn = _named(symbols, np.array([level], np.uint64))
-                least = drawn[first]
-                for step in range(1, int((end - first).max())):
-                    least = np.minimum(least, drawn[np.minimum(first + step, end - 1)])
-                self.filed[open_windows] = least
-            # A symbol at the end may pair with one outside the window.
-            right = (symbols >> np.uint64(7 * level % 61) & np.uint64(1)).astype(bool)
-            gone_first, gone_last = right[first], ~right[end - 1]
-            pop(gone_first, symbols[first])
-            pop(gone_last, symbols[end - 1])
-            first, end = first + gone_first, end - gone_last
-            joins = np.append(False, ~right[:-1] & right[1:])
-            place = np.cumsum(~joins) - 1
-            seconds = np.flatnonzero(joins)
-            paired = _named(symbols[seconds - 1], symbols[seconds])
-            symbols = symbols[~joins]
-            symbols[place[seconds]] = paired
-            inside = first < end
-            open_windows, first, end = open_windows[inside], first[inside], end[inside]
-            first, end = place[first], place[end - 1] + 1
+        self.names = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(words)), np.uint64, count)
+        self.starts = np.flatnonzero(np.arange(count) + window <= np.repeat(self.ends, self.sizes))
+        self.filed = filing_symbols(self.names, self.starts, window)
+
+    def owners(self, starts: np.ndarray) -> np.ndarray:
+        """The text in which each window lies."""
+        return np.searchsorted(self.ends, starts, side="right")
+
+    def named(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The windows filed under the symbols ``shared``, and their names."""
+        starts = self.starts[np.isin(self.filed, shared)]
+        return starts, window_names(self.names, starts, self.window)
 
 
 def _lists(values: np.ndarray, owners: np.ndarray, count: int) -> pa.ListArray:
@@ -123,12 +159,12 @@ def _lists(values: np.ndarray, owners: np.ndarray, count: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[new].view(np.int64)))
 
 
-def _paired_chunks(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[tuple[list[bytes], pa.Array]]:
-    """Texts with the list column that belongs to them, in bounded chunks."""
-    for texts, lists in batches:
+def _chunks(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[tuple]:
+    """Texts with the list columns that belong to them, in bounded chunks."""
+    for texts, *lists in batches:
         at = 0
         for chunk in text_chunks([texts]):
-            yield chunk, lists.slice(at, len(chunk))
+            yield chunk, *(column.slice(at, len(chunk)) for column in lists)
             at += len(chunk)
 
 
@@ -148,11 +184,11 @@ def cut_words(text: bytes, gone: np.ndarray) -> bytes:
 
 
 def _shared(names: DataFrame, earlier: bool) -> DataFrame:
-    """Per document, its names (place, name) that others have too or, with
+    """Per document, its names (doc_id, name) that others have too or, with
     ``earlier``, that a document before it has."""
-    found = names.groupBy("name").agg(F.min("place").alias("least"), F.max("place").alias("most")).where("least < most")
-    return (names.join(found, "name").where("place > least" if earlier else "true")
-            .groupBy("place").agg(F.collect_set("name").alias("names")))
+    found = names.groupBy("name").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    return (names.join(found, "name").where("doc_id > least" if earlier else "true")
+            .groupBy("doc_id").agg(F.collect_set("name").alias("repeated" if earlier else "shared")))
 
 
 def remove_repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -162,49 +198,50 @@ def remove_repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Returns doc_id, text, n_words (before) and n_removed.  Windows are judged
     on the input, not on what is left of it.  Words are runs without ASCII
     white space, compared as they are.  NULL texts stay NULL, without words.
-    Rows of one id count as one document; rows without an id come last, in
-    the order of a hash of their text, so equal ones all stay."""
+    Rows of one id count as one document.  Rows without an id come neither
+    before nor after others, and stay whole."""
     @F.arrow_udf("array<long>")
     def filed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_chunks(batches):
-            own = Windows(texts, window, naming=False)
-            yield _lists(own.filed, np.searchsorted(own.ends, own.starts, side="right"), len(texts))
+            own = Texts(texts, window)
+            yield _lists(own.filed, own.owners(own.starts), len(texts))
 
     @F.arrow_udf("array<long>")
     def candidates(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, shared in _paired_chunks(batches):
-            own = Windows(texts, window)
-            kept = np.isin(own.filed, _numbers(shared))
-            yield _lists(own.name[kept], np.searchsorted(own.ends, own.starts[kept], side="right"), len(texts))
+        for texts, shared in _chunks(batches):
+            own = Texts(texts, window)
+            starts, names = own.named(_numbers(shared))
+            yield _lists(names, own.owners(starts), len(texts))
 
     @F.arrow_udf("struct<text: binary, n_words: long, n_removed: long>")
-    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, repeated in _paired_chunks(batches):
-            sizes, removed, left = [], [], []
-            for text, names in zip(texts, repeated):
-                if not names.is_valid:
-                    sizes.append(len(text.split()))
-                    removed.append(0)
-                    left.append(None)
-                    continue
-                own = Windows([text], window)
-                hit = own.starts[np.isin(own.name, names.values.to_numpy().view(np.uint64))]
-                cover = np.zeros(own.sizes[0] + 1, np.int64)
-                np.add.at(cover, hit, 1)
-                np.add.at(cover, hit + window, -1)
-                gone = np.cumsum(cover)[:-1] > 0
-                sizes.append(len(gone))
-                removed.append(int(gone.sum()))
-                left.append(cut_words(text, gone))
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, shared, repeated in _chunks(batches):
+            hit = [i for i, names in enumerate(repeated) if names.is_valid]
+            own = Texts([texts[i] for i in hit], window)
+            starts, names = own.named(_numbers(shared))
+            # A name counts only in the texts that it was listed for.
+            owners, gone = own.owners(starts), np.zeros(len(own.names) + 1, np.int64)
+            ends = np.searchsorted(owners, np.arange(len(hit) + 1))
+            for nth, i in enumerate(hit):
+                part = slice(ends[nth], ends[nth + 1])
+                found = starts[part][np.isin(names[part], repeated[i].values.to_numpy().view(np.uint64))]
+                np.add.at(gone, found, 1)
+                np.add.at(gone, found + window, -1)
+            marks = np.split(np.cumsum(gone)[:-1] > 0, own.ends[:-1])
+            left, removed = [None] * len(texts), [0] * len(texts)
+            for i, mark in zip(hit, marks):
+                left[i], removed[i] = cut_words(texts[i], mark), int(mark.sum())
+            sizes = [len(text.split()) for text in texts]
             yield pa.StructArray.from_arrays([pa.array(left, pa.binary()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64())],
                                              names=["text", "n_words", "n_removed"])
 
-    last = F.lit(1 << 62).bitwiseOR(F.shiftright(F.xxhash64("text"), 2).bitwiseAND(F.lit((1 << 62) - 1)))
-    placed = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), last).alias("place"))
-    revealed = _shared(placed.select("place", F.explode(filed(utf8("text"))).alias("name")), earlier=False)
-    windows = placed.join(revealed, "place").select("place", F.explode(candidates(utf8("text"), "names")).alias("name"))
-    return (placed.join(_shared(windows, earlier=True), "place", "left")
-            .select("doc_id", "text", cut(utf8("text"), "names").alias("cut"))
+    # Both joins keep the same columns of the texts, so these move once.
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    symbols = texts.where("doc_id IS NOT NULL").select("doc_id", F.explode(filed(utf8("text"))).alias("name"))
+    marked = texts.join(_shared(symbols, earlier=False), "doc_id", "left")
+    windows = marked.select("doc_id", F.explode(candidates(utf8("text"), "shared")).alias("name"))
+    return (marked.join(_shared(windows, earlier=True), "doc_id", "left")
+            .select("doc_id", "text", cut(utf8("text"), "shared", "repeated").alias("cut"))
             .select("doc_id", F.coalesce(F.col("cut.text").cast("string"), "text").alias("text"), "cut.n_words", "cut.n_removed"))
 
 

@@ -205,7 +205,8 @@ def _triangle(fit: DataFrame, mean: np.ndarray, tasks: int) -> np.ndarray:
             rows = [np.array(r).reshape(-1, size) for r in group["r"].to_pylist()]
             return pa.table(as_row(key[0].as_py(), np.linalg.qr(np.vstack(rows), mode="r")))
 
-        triangles = triangles.groupBy((F.col("part") % tasks).alias("part")).applyInArrow(stacked, "part long, r array<double>")
+        triangles = (triangles.withColumn("part", F.col("part") % tasks).groupBy("part")
+                     .applyInArrow(stacked, "part long, r array<double>"))
     r = np.array(triangles.first().r).reshape(-1, size)
     return np.vstack([r, np.zeros((size - len(r), size))])
 

@@ -20,7 +20,8 @@ def prose(size, words=40):
 SHARED = prose(60)
 TEXTS = [None, "", " \n ", "a " * 40, "a " * 39 + "b", "ab ab " * 30, SHARED, f"{prose(30)}\n{SHARED}\t{prose(20)}", SHARED,
          " ".join(SHARED.split()[20:33]), " ".join(SHARED.split()[20:32]), prose(12), "é 日本 語 A a É 5x x5 !? don't " * 6,
-         "Zz " + "é 日本 語 A a É 5x x5 !? don't " * 6, *[prose(50, 3) for _ in range(12)], "x y z " * 3000]
+         "Zz " + "é 日本 語 A a É 5x x5 !? don't " * 6, *[prose(50, 3) for _ in range(12)], "x y z " * 3000,
+         SHARED + " end", "start " + SHARED, "x y z " * 20]
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +29,7 @@ def docs(spark):
     rows = [(100 - i if i % 2 else i, t, i) for i, t in enumerate(TEXTS)]
     # A row twice, a text without an id twice, and a column named as a helper.
     return spark.createDataFrame([*rows, rows[7], (None, SHARED, 0), (None, SHARED, 0), (None, prose(40), 0)],
-                                 "doc_id long, text string, place int")
+                                 "doc_id long, text string, name int")
 
 
 def test_repeated_passages_equal_brute_force(docs):
@@ -46,7 +47,7 @@ def test_repeated_passages_equal_brute_force(docs):
         own = words(text)
         gone = set()
         for k in range(len(own) - 12):
-            if first.get(tuple(own[k:k + 13]), math.inf) < (math.inf if doc_id is None else doc_id):
+            if doc_id is not None and first[tuple(own[k:k + 13])] < doc_id:
                 gone.update(range(k, k + 13))
         want.append((doc_id, len(own), len(gone), [w for k, w in enumerate(own) if k not in gone]))
     got = [(r.doc_id, r.n_words, r.n_removed, words(r.text)) for r in repeated_passages.remove_repeated(docs).collect()]
@@ -57,10 +58,11 @@ def test_repeated_passages_equal_brute_force(docs):
 def test_equal_windows_share_symbols_and_names_and_others_do_not():
     inner = [prose(13, 4) for _ in range(300)]
     texts = [f"{prose(9, 4)} {text} {prose(7, 4)}".encode() for text in inner + inner]
-    found = repeated_passages.Windows(texts)
+    found = repeated_passages.Texts(texts, 13)
+    starts, named = found.named(found.filed)
     names, symbols, contents = {}, {}, {}
     words = [w for text in texts for w in text.split()]
-    for start, symbol, name in zip(found.starts.tolist(), found.filed.tolist(), found.name.tolist()):
+    for start, symbol, name in zip(starts.tolist(), found.filed.tolist(), named.tolist(), strict=True):
         content = tuple(words[start:start + 13])
         assert names.setdefault(content, name) == name
         assert symbols.setdefault(content, symbol) == symbol
@@ -122,6 +124,14 @@ def test_whitened_components_equal_an_eigendecomposition(spark):
     assert len(got["3", 1]) == 2 and got["300", 1][0].whitened == got["5", 1][0].whitened
 
 
+def test_triangles_of_many_tasks_stack_to_one(spark):
+    rows = DRAW.integers(-99, 99, (500, 5))
+    fit = spark.createDataFrame([(r,) for r in rows.tolist()], "x array<long>").repartition(40)
+    triangle = whitening._triangle(fit, rows.mean(axis=0), 40)
+    centred = rows - rows.mean(axis=0)
+    assert np.allclose(triangle.T @ triangle, centred.T @ centred)
+
+
 def test_singular_values_and_vectors_keep_their_digits():
     for size, falls in ((1, 0), (2, 3), (40, 9), (64, 0)):
         rows = DRAW.standard_normal((3 * size, size)) * np.logspace(0, -falls, size)

@@ -2,12 +2,16 @@
 rows: what landed, what was rejected and why, what arrived late or twice,
 and how each order's status moved between files."""
 
+from decimal import ROUND_HALF_UP, Decimal, localcontext
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesloom import schemas
 from salesloom.plans import job
-from salesloom.functions import model_part_count, number_or_null, order_day
+from salesloom.functions import model_part_count, order_day
 from salesloom.operators.status import STATE_COLUMNS, latest_per_key
 from salesloom.plans.conform import (
     AS_WRITTEN, CORRECTED, GLOBAL_ORDERS_CTE, conformed_cte, conformed_with_lineage, global_orders,
@@ -113,22 +117,49 @@ def late_arrivals(spark: SparkSession, landing_dir: str) -> DataFrame:
             .select("feed", "source_file", "order_id", "order_date", "landed_at", "days_late"))
 
 
+# Amount texts that the decimal widths below hold as they are.
+NARROW_AMOUNT = "^ *[+-]?0*[0-9]{0,10}([.][0-9]{0,4}0*)? *$"
+
+
+@F.arrow_udf(T.StructType([T.StructField("issue", T.StringType()), T.StructField("difference", schemas.USD)]))
+def _issues_of_wide_amounts(amounts: pa.Array) -> pa.Array:
+    """``amount_issues`` for quantity, price, total, order amount and tax of
+    any length, given as lists of texts; NULL for rows without a list."""
+    found = []
+    with localcontext(prec=5000, rounding=ROUND_HALF_UP):
+        for texts in amounts.to_pylist():
+            issue = difference = None
+            if texts:
+                q, p, t, a, tax = (None if x is None else Decimal(x.strip(" ")) for x in texts)
+                if any(v is not None and v < 0 for v in (q, p, t, a, tax)):
+                    issue = "negative"
+                elif None not in (q, p, t) and q * p != t:
+                    issue, difference = "total_mismatch", (t - q * p).quantize(Decimal("0.000001"))
+                elif None not in (a, t) and a > t:
+                    issue = "amount_above_total"
+            fits = difference is not None and abs(difference) < 10 ** 32
+            found.append({"issue": issue, "difference": difference if fits else None})
+    return pa.array(found, pa.struct([("issue", pa.string()), ("difference", pa.decimal128(38, 6))]))
+
+
 def amount_issues(rows: DataFrame) -> DataFrame:
-    # These widths keep the product of quantity and price exact.
-    q = number_or_null("quantity", 4).try_cast("decimal(14,4)")
-    p, t, a, tx = (number_or_null(c, 6).try_cast("decimal(24,6)") for c in
-                   ("price_per_unit", "total_price", "order_amount", "tax"))
+    """The first contradiction among each row's amounts, compared exactly.
+    Few amounts are too long for decimals; only those rows go to Python."""
+    q, p, t, a, tx = (F.expr(f"try_cast(trim({c}) AS decimal(14,4))") for c in schemas.NUMBER_FIELDS)
     negative = F.lit(False)
     for v in (q, p, t, a, tx):
         negative = negative | F.coalesce(v < 0, F.lit(False))
     mismatch = F.coalesce(q * p != t, F.lit(False))
     above = F.coalesce(a > t, F.lit(False))
-    issue = (F.when(negative, F.lit("negative")).when(mismatch, F.lit("total_mismatch"))
-             .when(above, F.lit("amount_above_total")))
-    return (rows.select("feed", "source_file", "order_id", issue.alias("issue"),
-                        (t - q * p).cast(schemas.USD).alias("difference"))
-            .where(F.col("issue").isNotNull())
-            .withColumn("difference", F.when(F.col("issue") == "total_mismatch", F.col("difference"))))
+    narrow = " AND ".join(f"coalesce({c} RLIKE '{NARROW_AMOUNT}', true)" for c in schemas.NUMBER_FIELDS)
+    wide = _issues_of_wide_amounts(F.when(~F.expr(narrow), F.array(*schemas.NUMBER_FIELDS)))
+    checked = rows.withColumn("narrow", F.expr(narrow)).withColumn("wide", wide).select(
+        "feed", "source_file", "order_id",
+        F.when(~F.col("narrow"), F.col("wide.issue")).when(negative, F.lit("negative")).when(mismatch, F.lit("total_mismatch"))
+        .when(above, F.lit("amount_above_total")).alias("issue"),
+        F.when(F.col("narrow"), (t - q * p).cast(schemas.USD)).otherwise(F.col("wide.difference")).alias("difference"))
+    return checked.where(F.col("issue").isNotNull()).withColumn(
+        "difference", F.when(F.col("issue") == "total_mismatch", F.col("difference")))
 
 
 @job

@@ -165,7 +165,7 @@ def read_raw_table(warehouse: Warehouse, feed: str) -> DataFrame:
     """A raw table in the raw layout: text as it landed, also where a file's
     name looks like a number, and the load time."""
     columns = ", ".join(f"{c} {'timestamp' if c == 'insert_dts' else 'string'}" for c in schemas.RAW_COLUMNS)
-    return warehouse.spark.read.schema(columns).parquet(warehouse.current("raw", RAW_TABLES[feed])).select(*schemas.RAW_COLUMNS)
+    return warehouse.read_as("raw", RAW_TABLES[feed], columns).select(*schemas.RAW_COLUMNS)
 
 
 @job

@@ -69,7 +69,7 @@ def fact(orders: DataFrame, dims: dict) -> DataFrame:
     return joined.select(
         _not_null_key("unique_order_id").alias("unique_order_id"),
         "order_date", "customer_key", "product_key", "payment_key", "promotion_key",
-        F.trim("quantity").cast(schemas.WHOLE).alias("quantity"),
+        F.trim("quantity").try_cast(schemas.WHOLE).alias("quantity"),
         F.col("price_per_unit_usd").cast(schemas.WHOLE).alias("price_per_unit"),
         F.col("total_price_usd").cast(schemas.WHOLE).alias("total_price"),
         F.col("order_amount_usd").cast(schemas.WHOLE).alias("order_amount"),

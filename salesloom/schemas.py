@@ -98,6 +98,8 @@ GLOBAL_COLUMNS = [
     "country", "delivery_address", "insert_dts", "unique_order_id",
 ]
 CONFORMED_COLUMNS = [c for c in GLOBAL_COLUMNS if c != "insert_dts"]
+CONFORMED_SCHEMA = T.StructType([
+    T.StructField(c, USD if c.endswith("_usd") or c == "tax" else STRING) for c in CONFORMED_COLUMNS])
 # Columns that decide which copy of an order survives deduplication.
 SURVIVOR_ORDER = [c for c in GLOBAL_COLUMNS if c not in ("insert_dts", "unique_order_id")]
 

@@ -71,11 +71,11 @@ class Warehouse:
                     return f"{self.path(layer, name)}/{version}"
         return self.path(layer, name)
 
-    def overwrite(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+    def overwrite(self, df: DataFrame, layer: str, name: str, partition_by=()) -> DataFrame:
         """Replace the table's rows and schema with ``df`` and return what
         this call wrote, read back from storage."""
         folder = f"{self.path(layer, name)}/version-{time.time_ns():020d}-{uuid4().hex[:8]}"
-        df.write.parquet(folder)
+        df.write.partitionBy(*partition_by).parquet(folder)
         return self.spark.read.schema(df.schema).parquet(folder)
 
     def overwrite_all(self, writes: list) -> list:
@@ -92,13 +92,22 @@ class Warehouse:
         df.write.mode("append").parquet(self.current(layer, name))
 
     def replace_partitions(self, df: DataFrame, layer: str, name: str, partition_by) -> None:
-        """Replace only the partitions ``df`` has rows for; others stay."""
+        """Replace only the partitions ``df`` has rows for; others stay.
+        ``df`` may read the partitions that it replaces."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(self.path(layer, name)))
+         .partitionBy(*partition_by).parquet(self.current(layer, name)))
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current(layer, name))
 
+    def read_as(self, layer: str, name: str, schema) -> DataFrame:
+        """The table's rows in a declared schema; none if nothing has been
+        written yet."""
+        try:
+            return self.spark.read.schema(schema).parquet(self.current(layer, name))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
     def publish(self, layer: str, stored: str, name: str) -> None:
         """Let SQL read the table's newest version as ``layer.name``.  A name
         that this warehouse did not publish is left alone."""

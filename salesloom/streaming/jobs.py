@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from salesloom import schemas
 from salesloom.functions import order_day
 from salesloom.operators.dedup import ascending_row, keep_first
-from salesloom.operators.status import STATE_COLUMNS, latest_per_key, merge_states
+from salesloom.operators.status import STATE_COLUMNS, STATE_SCHEMA, latest_per_key, merge_states
 from salesloom.plans.conform import CORRECTED, conform
 from salesloom.plans.raw import RAW_TABLES, accepted_rows, raw_columns, read_raw_table, union_all
 from salesloom.sources import Warehouse
@@ -125,7 +125,9 @@ def start_dedup_orders(spark: SparkSession, stream_dir: str, warehouse: Warehous
 
 
 def emitted_orders(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read("streaming", EMITTED).select(*schemas.CONFORMED_COLUMNS, "source_file", "landed_at")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.CONFORMED_SCHEMA)
+    return (warehouse.read_as("streaming", EMITTED, f"{columns}, source_file string, landed_at timestamp, batch_id long")
+            .drop("batch_id"))
 
 
 def totals_batch(warehouse: Warehouse, arrivals: DataFrame, batch_id: int) -> None:
@@ -142,7 +144,9 @@ def totals_batch(warehouse: Warehouse, arrivals: DataFrame, batch_id: int) -> No
 def sales_totals(warehouse: Warehouse) -> DataFrame:
     """Running totals: the sum of every batch's partial (one row per
     country and batch)."""
-    return (warehouse.read("streaming", PARTIAL_TOTALS).groupBy("country")
+    partials = warehouse.read_as("streaming", PARTIAL_TOTALS,
+                                 "country string, orders long, total_sales_amount decimal(38,6), batch_id long")
+    return (partials.groupBy("country")
             .agg(F.sum("orders").cast("long").alias("orders"),
                  F.sum("total_sales_amount").cast(schemas.USD).alias("total_sales_amount")))
 
@@ -191,7 +195,8 @@ def _conformed_stream(records: DataFrame) -> DataFrame:
 
 def daily_sales(warehouse: Warehouse) -> DataFrame:
     """Current daily sales: each (country, day)'s latest emitted aggregate."""
-    updates = warehouse.read("streaming", DAILY_UPDATES)
+    updates = warehouse.read_as("streaming", DAILY_UPDATES,
+                                "country string, order_day date, orders long, sales_amount decimal(38,6), batch_id long")
     return keep_first(updates, ["country", "order_day"], ["batch_id DESC"]).drop("batch_id")
 
 
@@ -218,7 +223,7 @@ def status_batch(warehouse: Warehouse, records: DataFrame, batch_id: int) -> Non
 
 def merged_status(warehouse: Warehouse, update_schema) -> DataFrame:
     """The state table with the updates that wait beside it merged in."""
-    updates = warehouse.spark.read.schema(update_schema).parquet(warehouse.path("streaming", STATUS_UPDATES))
+    updates = warehouse.read_as("streaming", STATUS_UPDATES, update_schema)
     if not warehouse.exists("streaming", STATUS):
         return merge_states(updates)
     table = warehouse.read("streaming", STATUS)
@@ -230,8 +235,7 @@ def merged_status(warehouse: Warehouse, update_schema) -> DataFrame:
 def current_status(warehouse: Warehouse) -> DataFrame:
     """The current-state table: per key the row from its latest file, never
     an earlier-landed one, with the number of files that held it."""
-    updates = warehouse.read("streaming", STATUS_UPDATES)
-    return merged_status(warehouse, updates.schema).select(*STATE_COLUMNS)
+    return merged_status(warehouse, f"{STATE_SCHEMA}, batch_id long").select(*STATE_COLUMNS)
 
 
 def start_order_status_upsert(spark: SparkSession, stream_dir: str, warehouse: Warehouse, checkpoint: str,

@@ -59,8 +59,9 @@ def _not_null_key(c: str) -> Column:
     return F.when(F.col(c).isNull(), F.raise_error(F.lit(f"fact load: {c} is NULL"))).otherwise(F.col(c))
 
 
-def fact(orders: DataFrame, dims: dict) -> DataFrame:
-    """The sales fact from ``orders`` and the written ``dims``."""
+def fact(orders: DataFrame, dims: dict, keep=()) -> DataFrame:
+    """The sales fact from ``orders`` and the written ``dims``, with any
+    ``keep`` columns of the orders."""
     joined = orders
     for name, (key, attrs) in DIMENSIONS.items():
         dim = dims[name]
@@ -74,7 +75,7 @@ def fact(orders: DataFrame, dims: dict) -> DataFrame:
         F.col("total_price_usd").cast(schemas.WHOLE).alias("total_price"),
         F.col("order_amount_usd").cast(schemas.WHOLE).alias("order_amount"),
         F.col("tax").cast(schemas.WHOLE).alias("tax"),
-        "payment_status", "shipping_status", "delivery_address",
+        "payment_status", "shipping_status", "delivery_address", *keep,
     )
 
 

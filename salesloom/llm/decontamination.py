@@ -207,8 +207,9 @@ def cut_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 
 
 def _cut_by_one(docs: DataFrame, automaton: ItemAutomaton) -> DataFrame:
-    """``docs`` and ``_clean``: the text without any window, NULL if it had
-    none, and the share of its words that were cut."""
+    """``docs`` (a column ``row``) and ``_clean``: the text of the row
+    without any window, NULL if it had none, and the share of its words that
+    were cut."""
     shared = docs.sparkSession.sparkContext.broadcast(automaton)
 
     @F.arrow_udf("struct<text: string, coverage: double>")
@@ -228,7 +229,7 @@ def _cut_by_one(docs: DataFrame, automaton: ItemAutomaton) -> DataFrame:
                                              names=["text", "coverage"])
 
     # Else the filter and the new columns would each clean the texts.
-    return docs.withColumn("_clean", cleaned.asNondeterministic()(utf8("text")))
+    return docs.withColumn("_clean", cleaned.asNondeterministic()(utf8("row.text")))
 
 
 @F.arrow_udf(BinaryType())
@@ -250,7 +251,7 @@ def _cut_by_many(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     the same text before anything is cut from it, and see again what was
     cut, so the result does not depend on how items are dealt."""
     columns, settled = docs.columns, []
-    todo = docs.select("*", utf8("text").alias("_now"), F.lit(0).cast("long").alias("_before"))
+    todo = docs.select("*", utf8("row.text").alias("_now"), F.lit(0).cast("long").alias("_before"))
     while not settled or not todo.isEmpty():
         todo = todo.withColumn("_spans", F.expr(NO_SPANS))
         for block in item_blocks(items, window):
@@ -275,13 +276,15 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     checkpoint_root(docs.sparkSession)
     blocks = item_blocks(items, window)
     first, more = next(blocks), next(blocks, None)
-    marked = _cut_by_many(docs, items, window) if more else _cut_by_one(docs, ItemAutomaton(first, window))
-    new = {"text": F.coalesce("_clean.text", "text")}
+    # The whole row as one column, since its own may have any name.
+    rows = docs.select(F.struct("*").alias("row"))
+    marked = _cut_by_many(rows, items, window) if more else _cut_by_one(rows, ItemAutomaton(first, window))
+    new = {"text": F.coalesce("_clean.text", "row.text")}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(F.col("_clean.text").isNull(), F.col("n_chars")).otherwise(
+        new["n_chars"] = F.when(F.col("_clean.text").isNull(), F.col("row.n_chars")).otherwise(
             F.length("_clean.text").cast(docs.schema["n_chars"].dataType))
     return marked.where(F.col("_clean.coverage") <= max_coverage).select(
-        *[new[c].alias(c) if c in new else F.col(c) for c in docs.columns])
+        *[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def document_leaks(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -196,11 +196,13 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int =
     stay whether they share an id or have none."""
     first = (_grouped(docs, shingle_words, max_bits).groupBy("component")
              .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("kept"))
-             .select(F.col("kept.doc_id").alias("_kept_id"), F.col("kept.text_hash").alias("_kept_hash")))
-    hashed = docs.withColumn("_hash", F.xxhash64("text"))
-    chosen = hashed.join(first, hashed["doc_id"].eqNullSafe(F.col("_kept_id")) & (F.col("_hash") == F.col("_kept_hash")),
-                         "left_semi")
-    return chosen.dropDuplicates(["doc_id", "_hash"]).drop("_hash")
+             .select("kept.*"))
+    # The whole row as one column, since its own may have any name.  Join and
+    # deduplication use the same keys, so the rows move once.
+    key = [F.col("doc_id").isNull().alias("no_id"), F.coalesce(F.col("doc_id"), F.lit(0)).alias("id")]
+    rows = docs.select(*key, F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    names = ["no_id", "id", "text_hash"]
+    return rows.join(first.select(*key, "text_hash"), names, "left_semi").dropDuplicates(names).select("row.*")
 
 
 def document_fingerprints(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from salesloom.llm import bpe, decontamination, language_id, simhash, token_store, toxicity
@@ -68,6 +69,27 @@ def test_removed_leaks_leave_clean_texts(docs, items):
     assert texts[12].text == TEXTS[12] and texts[0].text is None
 
 
+def test_columns_of_any_name_pass_through_the_stages(spark, items, monkeypatch):
+    own = ["_hash", "_kept_id", "_clean", "_now", "_spans", "row", "no_id", "id", "kept", "names", "name", "text_hash", "component"]
+    docs = spark.createDataFrame([(i, t, *[f"{c}{i}" for c in own]) for i, t in enumerate(["a b c d e f g", "h i j k l m", TEXTS[6]])],
+                                 ", ".join(["doc_id long", "text string", *[f"{c} string" for c in own]]))
+
+    def kept(table):
+        assert table.columns == docs.columns
+        return {r.doc_id: tuple(r)[2:] for r in table.collect()}
+
+    want = {r.doc_id: tuple(r)[2:] for r in docs.collect()}
+    assert kept(simhash.keep_one_per_group(docs)) == want
+    assert kept(decontamination.remove_leaks(docs, items)) == want
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 10)
+    assert kept(decontamination.remove_leaks(docs, items)) == want
+    named = docs.withColumn("lang", F.lit("en"))
+    toxic = toxicity.toxicity_model(named, spark.createDataFrame([(0, 1), (1, 0), (2, 0)], "doc_id long, toxic int"))
+    for stage in (toxicity.keep_clean(named, toxic), language_id.keep_identified(named, language_id.language_model(named))):
+        assert stage.columns == named.columns
+        assert {r.doc_id: tuple(r)[2:-1] for r in stage.collect()}.items() <= want.items()
+
+
 def test_removed_leaks_do_not_depend_on_how_items_are_dealt(spark, monkeypatch):
     first, second = [f"a{i}" for i in range(30)], [f"b{i}" for i in range(30)]
     items = spark.createDataFrame([(1, " ".join(first)), (2, " ".join(second)), (3, " ".join(first[25:] + second[:5]))],

@@ -11,8 +11,8 @@ same in every copy.
 1. Reveal: each window is filed under a few neighbouring symbols of its
    interior.  The next windows mostly agree on them, so there are few such
    files.  Only windows in a file that several documents share can repeat.
-2. Verify: these windows are compared by all symbols that make them up, end
-   by end and level by level.  The first document with a window keeps it.
+2. Verify: these windows are compared by a 64-bit hash of all symbols that
+   make them up.  The first document with a window keeps it.
 
 A document's own symbols travel, never its partners, so a passage in any
 number of documents costs one row for each.
@@ -93,7 +93,7 @@ def filing_symbols(names: np.ndarray, starts: np.ndarray, window: int) -> np.nda
 
 
 def window_names(names: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
-    """A name for each window that only equal windows share: a hash of all
+    """A name for each window, the same for equal ones: a 64-bit hash of all
     symbols that make it up, taken off its ends level by level."""
     covered = np.zeros(len(names) + 1, np.int64)
     np.add.at(covered, starts, 1)

@@ -88,13 +88,16 @@ def change_drivers(cells: DataFrame, count: int = DRIVERS) -> DataFrame:
     inside = F.expr(" AND ".join(f"(best[{i}].open = 1 OR best[{i}].value <=> {c})" for i, c in enumerate(COLUMNS)))
     sums = [F.sum(c).cast(MONEY).alias(c) for c in ("before", "after", "change")]
     for driver in range(1, count + 1):
-        marked = left.join(best_segments(left), "period", "left").withColumn(
+        best = best_segments(left)
+        if best.isEmpty():
+            break
+        marked = left.join(best, "period", "left").withColumn(
             "hit", F.col("best").isNotNull() & F.coalesce(inside, F.lit(False))).checkpoint()
         found.append(marked.where("hit").groupBy("period", "best").agg(*sums).withColumn("driver", F.lit(driver)))
         left = marked.where("NOT hit").drop("best", "hit")
     zero = F.lit(0).cast(MONEY)
     rest = (cells.select("period").distinct().join(left.groupBy("period").agg(*sums), "period", "left")
-            .select("period", F.lit(None).cast(found[0].schema["best"].dataType).alias("best"),
+            .select("period", F.lit(None).cast(best.schema["best"].dataType).alias("best"),
                     *[F.coalesce(c, zero).alias(c) for c in ("before", "after", "change")], F.lit(0).alias("driver")))
     for part in found:
         rest = rest.unionByName(part)

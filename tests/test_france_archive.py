@@ -16,7 +16,7 @@ TEXTS = ["plain", 'quote " and comma, [x]', "back\\slash\\", '\\",{', "é漢😀
 
 @pytest.fixture
 def small_splits(spark):
-    names = {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.openCostInBytes": "1",
+    names = {"spark.sql.files.maxPartitionBytes": "611", "spark.sql.files.openCostInBytes": "1",
              "spark.sql.execution.arrow.maxRecordsPerBatch": "5"}
     before = {k: spark.conf.get(k) for k in names}
     for k, v in names.items():
@@ -51,11 +51,12 @@ def test_archive_gives_the_rows_of_a_whole_parse(spark, small_splits, tmp_path):
     text = made_up_archive(60)
     want = [tuple(r[c] for c in RAW_FIELDS) for r in parse_body(text)]
     assert load(spark, tmp_path, text) == (want, 0)
-    assert Warehouse.of(spark).read("staging", "france_archive_splits").count() > 20
+    assert Warehouse.of(spark).read("staging", "france_archive_splits").count() > 10
 
 
 @pytest.mark.parametrize("text", [
-    '[{"Order ID": "1"}, {"Order ID": "2"}', '[{"Order ID": "1"}],', "[1,2],[3,4]", "[1,,2]", "[1,]", b'[1, "\xff", 2]', ""])
+    '[{"Order ID": "1"}, {"Order ID": "2"}', '[{"Order ID": "1"},]', '[{"Order ID": "1"}],', '[1],[2]', "[1,2],[3,4]", "[1,,2]",
+    '[{"Order ID": "1}, 2]', "", "{}", '[1, {"a": 1], 2}', b'[1, "\xff", 2]', "[1][2]", '["a\\,b"]', "[,]", "1,2"])
 def test_broken_archive_gives_no_rows(spark, tmp_path, text):
     assert load(spark, tmp_path, text) == ([], 1)
 

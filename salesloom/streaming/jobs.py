@@ -243,3 +243,102 @@ def start_order_status_upsert(spark: SparkSession, stream_dir: str, warehouse: W
     records = landed_record_stream(spark, stream_dir, max_files)
     return _start(records, "order_status_upsert", checkpoint, trigger,
                   lambda df, batch_id: status_batch(warehouse, df, batch_id))
+
+
+# ---------------------------------------------------------------- alerts for open orders
+
+WATCHED = "watched_orders"
+ALERTS = "open_order_alerts"
+CLOCK = "open_order_clock"
+# Per alert: the status it looks at, and the values that mean an order still waits.
+WAITING = {
+    "unpaid": ("payment_status", ("pending", "failed")),
+    "undelivered": ("shipping_status", ("shipped", "in transit")),
+}
+PATIENCE_HOURS = 30 * 24
+WATCHED_SCHEMA = ("unique_order_id string, country string, alert string, waiting_since timestamp,"
+                  " settled_at timestamp, due_at timestamp, due_day date, batch_id long")
+
+
+def order_progress(records: DataFrame) -> DataFrame:
+    """Per order of the stream and alert: when a file first showed it waiting
+    (``<alert>_since``) and first showed it settled (``<alert>_settled``).
+    A blank status says nothing."""
+    seen = [F.max("landed_at").alias("newest")]
+    for alert, (column, values) in WAITING.items():
+        status = F.lower(F.trim(column))
+        seen += [F.min(F.when(status.isin(*values), F.col("landed_at"))).alias(f"{alert}_since"),
+                 F.min(F.when((status != "") & ~status.isin(*values), F.col("landed_at"))).alias(f"{alert}_settled")]
+    return _conformed(records).groupBy("unique_order_id", "country").agg(*seen)
+
+
+def _advance_clock(warehouse: Warehouse, orders: DataFrame, batch_id: int) -> tuple:
+    """The newest landing time before this batch and after it, in
+    microseconds (None: no row yet).  A replayed batch gets the same two."""
+    last = warehouse.read_as("streaming", CLOCK, "batch_id long, before long, newest long").first()
+    before = None if last is None else last.before if last.batch_id == batch_id else last.newest
+    newest = max((t for t in (before, orders.agg(F.max(F.unix_micros("newest"))).first()[0]) if t is not None),
+                 default=None)
+    row = warehouse.spark.createDataFrame([(batch_id, before, newest)], "batch_id long, before long, newest long")
+    warehouse.overwrite(row.coalesce(1), "streaming", CLOCK)
+    return before, newest
+
+
+def alerts_batch(warehouse: Warehouse, orders: DataFrame, batch_id: int) -> None:
+    """Note the orders of this batch under the day their alert falls due, and
+    raise the alerts that fall due between the newest landing time before the
+    batch and the newest one now.
+
+    Each alert falls into one such span, so it is raised once, and a batch
+    reads only the due days that it passes."""
+    orders = orders.persist()
+    before, newest = _advance_clock(warehouse, orders, batch_id)
+    per_alert = F.explode(F.array(*[
+        F.struct(F.lit(alert).alias("alert"), F.col(f"{alert}_since").alias("waiting_since"),
+                 F.col(f"{alert}_settled").alias("settled_at")) for alert in WAITING]))
+    due = F.unix_micros("waiting_since") + PATIENCE_HOURS * 3_600_000_000
+    due_day = F.date_from_unix_date(F.floor(F.unix_seconds("due_at") / 86400).cast("int"))
+    watched = (orders.select("unique_order_id", "country", per_alert.alias("wait"))
+               .select("unique_order_id", "country", "wait.*").where("waiting_since IS NOT NULL")
+               .withColumn("due_at", F.timestamp_micros(due)).withColumn("due_day", due_day)
+               .withColumn("batch_id", F.lit(batch_id).cast("long")))
+    if before is not None:
+        watched = watched.where(F.col("due_at") >= F.timestamp_micros(F.lit(before)))
+    warehouse.replace_partitions(watched.hint("rebalance", F.col("due_day")), "streaming", WATCHED,
+                                 ["due_day", "batch_id"])
+    orders.unpersist()
+    if newest is not None:
+        raised = due_alerts(warehouse, before, newest).withColumn("batch_id", F.lit(batch_id))
+        warehouse.replace_partitions(raised, "streaming", ALERTS, ["batch_id"])
+
+
+def due_alerts(warehouse: Warehouse, before: int | None, newest: int) -> DataFrame:
+    """Alerts due from ``before`` up to, but not at, ``newest`` (both in
+    microseconds) whose order was not settled by then."""
+    def day(micros):
+        return F.date_from_unix_date(F.lit(micros // 86_400_000_000))
+
+    rows = warehouse.read_as("streaming", WATCHED, WATCHED_SCHEMA).where(
+        (F.col("due_day") <= day(newest)) & (F.col("due_at") < F.timestamp_micros(F.lit(newest))))
+    if before is not None:
+        rows = rows.where((F.col("due_day") >= day(before)) & (F.col("due_at") >= F.timestamp_micros(F.lit(before))))
+    return (rows.groupBy("unique_order_id", "alert", "country")
+            .agg(F.min("waiting_since").alias("waiting_since"), F.min("due_at").alias("due_at"),
+                 F.min("settled_at").alias("settled_at"))
+            .where("settled_at IS NULL OR settled_at > due_at").drop("settled_at"))
+
+
+def start_open_order_alerts(spark: SparkSession, stream_dir: str, warehouse: Warehouse, checkpoint: str,
+                            trigger: dict):
+    """Raise an alert for every order that stays unpaid or undelivered for 30
+    days.  Files must arrive in the order of their landing times, so a batch
+    takes all that have landed."""
+    progress = order_progress(landed_record_stream(spark, stream_dir))
+    return _start(progress, "open_order_alerts", checkpoint, trigger,
+                  lambda df, batch_id: alerts_batch(warehouse, df, batch_id), mode="update")
+
+
+def open_order_alerts(warehouse: Warehouse) -> DataFrame:
+    """Every alert raised so far."""
+    return warehouse.read_as("streaming", ALERTS, "unique_order_id string, alert string, country string,"
+                             " waiting_since timestamp, due_at timestamp, batch_id long").drop("batch_id")

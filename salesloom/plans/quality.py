@@ -3,6 +3,7 @@ rows: what landed, what was rejected and why, what arrived late or twice,
 and how each order's status moved between files."""
 
 from decimal import ROUND_HALF_UP, Decimal, localcontext
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +13,14 @@ from pyspark.sql import types as T
 from salesloom import schemas
 from salesloom.plans import job
 from salesloom.functions import model_part_count, order_day
-from salesloom.operators.status import STATE_COLUMNS, latest_per_key
+from salesloom.operators.status import STATE_COLUMNS, STATE_SCHEMA, latest_per_key, merge_states
 from salesloom.plans.conform import (
     AS_WRITTEN, CORRECTED, GLOBAL_ORDERS_CTE, conformed_cte, conformed_with_lineage, global_orders,
     global_orders_with,
 )
 from salesloom.plans.marts import ORDER_DAY_SQL
 from salesloom.plans.raw import LANDED_ROWS_CTE, VALIDATED_CTE
-from salesloom.plans.raw import accepted_rows, landed_rows, rejected_rows, with_reason
+from salesloom.plans.raw import accepted_rows, landed_files, landed_rows, rejected_rows, with_reason
 from salesloom.sources import Landing, Warehouse, read_feed_france, read_feed_india, read_feed_usa
 from salesloom.sources.france import france_file_status, france_order_records as records_of_files
 
@@ -188,14 +189,28 @@ def duplicate_order_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     return duplicates(conformed_with_lineage(spark, landing_dir))
 
 
+def upsert_order_status(spark: SparkSession, landing_dir: str, warehouse: Warehouse, table: str) -> DataFrame:
+    """Merge the files that ``table`` has not taken yet into its state, and
+    return the state. Orders stay after their file has left the landing
+    folder. A file is marked as taken after the state is written, and merging
+    it twice changes nothing, so a stopped run can be repeated."""
+    taken = warehouse.read_as("curated", f"{table}_files", "feed string, source_file string")
+    new = warehouse.overwrite(landed_files(spark, Landing(landing_dir)).join(taken, ["feed", "source_file"], "left_anti"),
+                              "staging", f"{table}_new_files")
+    state = warehouse.read_as("curated", table, STATE_SCHEMA)
+    if new.limit(1).count():
+        rows = conformed_with_lineage(spark, landing_dir).join(new.select("source_file").distinct(), "source_file", "left_semi")
+        state = warehouse.overwrite(merge_states(state.unionByName(latest_per_key(rows))), "curated", table)
+        warehouse.overwrite(taken.unionByName(new), "curated", f"{table}_files")
+    return state
+
+
 @job
 def latest_order_status(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Upsert every order's latest shipping and payment status into the
-    current-state table and return it."""
-    wh = Warehouse.of(spark)
-    state = wh.overwrite(latest_per_key(conformed_with_lineage(spark, landing_dir)),
-                         "curated", "order_status_current")
-    return state.select(*STATE_COLUMNS)
+    current-state table of the landing folder and return it."""
+    table = f"order_status_current_{sha256(landing_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    return upsert_order_status(spark, landing_dir, Warehouse.of(spark), table).select(*STATE_COLUMNS)
 
 
 def status_changes(conformed: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salesloom import schemas
 from salesloom.plans import job
 from salesloom.functions import normalized_name, order_day, quantity_number, quarter_label, status_is
-from salesloom.plans.conform import global_orders, global_orders_with
+from salesloom.plans.conform import global_orders_with, stored_orders
 from salesloom.plans.marts import ORDER_DAY_SQL
 
 
@@ -23,7 +23,7 @@ def _day() -> F.Column:
 
 
 def _orders(spark, landing_dir) -> DataFrame:
-    return global_orders(spark, landing_dir)
+    return stored_orders(spark, landing_dir)
 
 
 def _sum_or_zero(c: str) -> F.Column:

@@ -17,6 +17,7 @@ earlier published computation differ only in configuration:
 """
 
 from dataclasses import dataclass, field
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,6 +114,25 @@ def global_orders(spark: SparkSession, landing_dir: str, specs=CORRECTED, insert
     return deduplicate(conform(accepted_by_feed(spark, landing_dir, specs), specs), insert_dts)
 
 
+def landed_state(spark: SparkSession, landing_dir: str) -> str:
+    """A name for what has landed: it changes whenever a file of the feeds is
+    added, removed or rewritten.  Spark lists the files without reading them."""
+    tables = [Landing(landing_dir).path(t) for t in ("feed_india", "feed_usa", "feed_france")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables)
+    seen = files.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first()
+    return sha256(repr((landing_dir, CORRECTED, *seen)).encode()).hexdigest()[:16]
+
+
+def stored_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The global order table for reports: read from the warehouse, and built
+    only by the first report after something has landed."""
+    warehouse = Warehouse.of(spark)
+    table = f"global_sales_order_{landed_state(spark, landing_dir)}"
+    if warehouse.current("transformed", table) == warehouse.path("transformed", table):  # no finished version
+        return warehouse.overwrite(global_orders(spark, landing_dir), "transformed", table)
+    return warehouse.read("transformed", table)
+
+
 @job
 def conformed_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every accepted raw row in the global layout in US dollars, before

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from salesloom.functions import order_day, quarter_label
+from salesloom.functions import order_day
 from salesloom.plans import job
-from salesloom.plans.conform import global_orders
+from salesloom.plans.conform import stored_orders
 from salesloom.sources.warehouse import checkpoint_root
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -113,6 +113,6 @@ def sales_change_drivers(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The few segments of country, brand, model and promotion that drove each
     quarter's change in sales, and what is left of the change."""
     checkpoint_root(spark)
-    found = change_drivers(quarterly_cells(global_orders(spark, landing_dir)).checkpoint())
+    found = change_drivers(quarterly_cells(stored_orders(spark, landing_dir)).checkpoint())
     return found.select(F.expr("int(period div 4)").alias("year"), F.expr("concat('Q', period % 4 + 1)").alias("quarter"),
                         *[c for c in found.columns if c != "period"])

@@ -16,7 +16,7 @@ from salesloom.plans import job
 from salesloom.functions import order_day, quantity_number, quarter_label
 from salesloom.operators.dedup import ascending_row
 from salesloom.plans.conform import (
-    SURVIVOR_ORDER_SQL, build_global_orders, conformed_with_lineage, global_orders, global_orders_with,
+    SURVIVOR_ORDER_SQL, build_global_orders, conformed_with_lineage, global_orders_with, stored_orders,
 )
 from salesloom.sources import Landing, Warehouse
 from salesloom.sources.feeds import read_load_log
@@ -60,7 +60,7 @@ MARTS = {"delivered": delivered, "brand": by_brand, "country": by_country, "quar
 
 
 def _write_mart(spark: SparkSession, landing_dir: str, kind: str) -> DataFrame:
-    mart = MARTS[kind](global_orders(spark, landing_dir))
+    mart = MARTS[kind](stored_orders(spark, landing_dir))
     return Warehouse.of(spark).overwrite(mart, "curated", MART_TABLES[kind])
 
 

@@ -17,7 +17,7 @@ from salesloom import schemas
 from salesloom.plans import job
 from salesloom.operators.dedup import keep_first_ascending
 from salesloom.operators.keys import distinct_members, merge_insert_only, with_surrogate_key
-from salesloom.plans.conform import build_global_orders, global_orders, global_orders_with
+from salesloom.plans.conform import build_global_orders, global_orders_with, stored_orders
 from salesloom.sources import Landing, Warehouse
 from salesloom.sources.feeds import read_dim_prior
 
@@ -130,7 +130,7 @@ def deduped_copy(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def _dimension_query(name: str):
     def run(spark: SparkSession, landing_dir: str) -> DataFrame:
-        return Warehouse.of(spark).overwrite(dimension(global_orders(spark, landing_dir), name), "curated", name)
+        return Warehouse.of(spark).overwrite(dimension(stored_orders(spark, landing_dir), name), "curated", name)
     return run
 
 
@@ -181,7 +181,7 @@ def write_fact(orders: DataFrame, wh: Warehouse):
 @job
 def fact_orphans(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Global orders left out of the sales fact because an attribute is NULL."""
-    return orphans(global_orders(spark, landing_dir))
+    return orphans(stored_orders(spark, landing_dir))
 
 
 @job
@@ -189,7 +189,7 @@ def product_dim_merge(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Merge the products of the current global orders into the existing
     product dimension, inserting only new members with new keys above every
     existing key; existing rows and keys never change."""
-    return merge_dimension(spark, Landing(landing_dir), global_orders(spark, landing_dir), "dim_product")
+    return merge_dimension(spark, Landing(landing_dir), stored_orders(spark, landing_dir), "dim_product")
 
 
 def merge_dimension(spark: SparkSession, landing: Landing, orders: DataFrame, name: str) -> DataFrame:

@@ -100,3 +100,10 @@ def test_long_texts_with_typing_errors_are_found(spark):
     found = close_texts(spark.createDataFrame([("X", t) for t in texts + mistyped], "grp string, text string")).collect()
     right = {tuple(sorted(p)) for p in zip(texts, mistyped)}
     assert {(r.a, r.b) for r in found} <= right and len(found) >= 0.95 * len(right)
+
+
+def test_misspelling_joins_never_broadcast(spark):
+    # Texts are filed under hundreds of keys each, which size estimates do not know.
+    texts = spark.createDataFrame([("USA", "ann lee 123"), ("USA", "an lee 123")], "grp string, text string")
+    plan = close_texts(texts)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

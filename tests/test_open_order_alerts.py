@@ -70,3 +70,12 @@ def test_replayed_batch_raises_the_same_alerts(spark, tmp_path):
     for _ in range(2):
         jobs.alerts_batch(warehouse, batch(("2", 31, None, 31, None, None)), 1)
         assert [r.unique_order_id for r in jobs.open_order_alerts(warehouse).collect()] == ["USA1"]
+
+
+def test_a_batch_writes_one_file_for_each_due_day(spark, tmp_path):
+    for feed in ("feed_india", "feed_usa", "feed_france"):
+        (tmp_path / "landing" / feed).mkdir(parents=True)
+    land(spark, tmp_path / "landing", [(day, f"{day}-{n}", "Pending", None) for day in (0, 1) for n in range(40)])
+    jobs.start_open_order_alerts(spark, str(tmp_path / "landing"), Warehouse(spark, str(tmp_path / "warehouse")),
+                                 str(tmp_path / "checkpoint"), {"availableNow": True}).awaitTermination()
+    assert len(list((tmp_path / "warehouse" / "streaming" / jobs.WATCHED).glob("due_day=*/batch_id=*/*.parquet"))) == 2

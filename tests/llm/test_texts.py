@@ -211,6 +211,27 @@ def test_rare_languages_are_learned_from_large_tables(spark, labelled):
     assert model.languages[model.predict("izzi ozzo")[0]] == "xc"
 
 
+def test_all_rows_of_common_languages_count(spark):
+    rows = spark.range(24_000).select(F.concat(F.lit("oz "), "id").alias("text"), F.lit("xa").alias("lang"))
+    model = language_id.train(rows)
+    # A bucket's smoothed share tells its count beside a bucket without any.
+    counts = (np.exp(model.weights[:, 0].astype(float) - model.weights.min()) - 1) / 2
+    assert np.allclose(counts[language_id.grams_of(language_id.letters_of("oz"))], 24_000, rtol=0.001)
+
+
+def test_rare_insults_are_learned_from_all_labels(spark):
+    """Made-up words; each insult marks five texts, one of them held out,
+    and as many words as rare mark clean ones."""
+    draw = np.random.default_rng(5)
+    rare = ["".join(letters) for letters in draw.choice(list("abcdefghijklmnopqrstuvwxyz"), (3200, 9))]
+    rows = [(i, f"kalo mira {rare[i % 3200]} tano suli", i % 2, i // 3200) for i in range(16_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, copy int")
+    learned, held = docs.where("copy > 0"), docs.where("copy = 0")
+    model = toxicity.train(learned, learned.select("doc_id", "toxic"), language_id.train(docs.limit(0).withColumn("lang", F.lit("xa"))))
+    scores = held.select("toxic", toxicity.toxicity(held, model).alias("score")).collect()
+    assert np.mean([(r.score >= 0.5) == (r.toxic == 1) for r in scores]) > 0.95
+
+
 def test_texts_without_letters_and_models_without_rows(docs, labelled):
     none = language_id.train(labelled.limit(0))
     assert {r[0] for r in docs.select(language_id.identify(docs, none)["lang"]).collect()} == {"und"}

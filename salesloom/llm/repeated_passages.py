@@ -14,23 +14,28 @@ same in every copy.
 2. Verify: these windows are compared by a 64-bit hash of all symbols that
    make them up.  The first document with a window keeps it.
 
-A document's own symbols travel, never its partners, so a passage in any
-number of documents costs one row for each.
+Documents are compared in chunks of a few megabytes.  A chunk settles by
+itself what its own documents share, and sends each name once, packed with
+others, to the part of all names where it meets those of other chunks.  So a
+passage in any number of documents costs one name for each chunk, and texts
+move once.
 """
 
 import re
-from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.llm.batches import table, text_chunks, utf8
+from salesloom.llm.batches import table
 
 WINDOW = 13
+# Bytes of text that are compared in one task at a time.
+CHUNK_BYTES = 2_000_000
 # Neighbouring symbols that a window is filed under.
 FILED = 3
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -151,25 +156,66 @@ class Texts:
 
 
 def _lists(values: np.ndarray, owners: np.ndarray, count: int) -> pa.ListArray:
-    """The distinct values of each owner below ``count``."""
-    order = np.lexsort((values, owners))
-    values, owners = values[order], owners[order]
-    new = np.append(True, (values[1:] != values[:-1]) | (owners[1:] != owners[:-1]))[:len(values)]
-    offsets = np.searchsorted(owners[new], np.arange(count + 1))
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[new].view(np.int64)))
-
-
-def _chunks(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[tuple]:
-    """Texts with the list columns that belong to them, in bounded chunks."""
-    for texts, *lists in batches:
-        at = 0
-        for chunk in text_chunks([texts]):
-            yield chunk, *(column.slice(at, len(chunk)) for column in lists)
-            at += len(chunk)
-
-
-def _numbers(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+    """The values of each owner below ``count``; owners are in order."""
+    offsets = np.searchsorted(owners, np.arange(count + 1))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.view(np.int64)))
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().astype(np.int64, copy=False)
+
+
+class Chunk:
+    """The documents (doc_id, text) of one chunk, and what they share."""
+
+    def __init__(self, docs: pa.Table, window: int):
+        self.ids = docs["doc_id"].to_numpy()
+        self.texts = docs["text"].to_pylist()
+        self.own = Texts([text or b"" for text in self.texts], window)
+
+    def holders(self, names: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct names of the windows at ``starts``, and the least and
+        greatest document with each."""
+        docs = self.ids[self.own.owners(starts)]
+        # The next window mostly has the same.
+        new = np.append(True, (names[1:] != names[:-1]) | (docs[1:] != docs[:-1]))[:len(names)]
+        names, docs = names[new], docs[new]
+        order = np.lexsort((docs, names))
+        names, docs = names[order], docs[order]
+        first = np.flatnonzero(np.append(True, names[1:] != names[:-1])[:len(names)])
+        return names[first], docs[first], docs[np.append(first[1:], len(names))[:len(first)] - 1]
+
+    def candidates(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The windows that may repeat, and their names, given the symbols
+        ``shared`` with other chunks."""
+        symbols, least, most = self.holders(self.own.filed, self.own.starts)
+        return self.own.named(np.append(symbols[least < most], shared))
+
+
+def _dealt(chunk: int, parts: int, names: np.ndarray, docs: np.ndarray | None = None) -> pa.Table:
+    """The names of a chunk, with a document for each, as one row for each
+    part of all names."""
+    part = (names % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    return pa.table({"chunk": pa.array([chunk] * parts, pa.int64()), "part": pa.array(range(parts), pa.int64()),
+                     "names": _lists(names[order], part, parts),
+                     "docs": pa.nulls(parts, pa.list_(pa.int64())) if docs is None else _lists(docs[order], part, parts)})
+
+
+def _met(rows: pa.Table) -> pa.Table:
+    """Per chunk, its names that other chunks have too or, where they come
+    with documents, that a smaller document of another chunk has."""
+    names, docs = _flat(rows["names"]), _flat(rows["docs"])
+    owners = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["names"]).to_numpy())
+    order = np.lexsort((docs, names)) if len(docs) else np.argsort(names)
+    names, owners = names[order], owners[order]
+    again = np.append(False, names[1:] == names[:-1])[:len(names)]
+    met = again if len(docs) else again | np.append(again[1:], False)[:len(names)]
+    names, owners = names[met], owners[met]
+    order = np.argsort(owners, kind="stable")
+    return pa.table({"chunk": rows["chunk"], "earlier": pa.array([len(docs) > 0] * len(rows)),
+                     "names": _lists(names[order], owners[order], len(rows))})
 
 
 def cut_words(text: bytes, gone: np.ndarray) -> bytes:
@@ -183,14 +229,6 @@ def cut_words(text: bytes, gone: np.ndarray) -> bytes:
     return b"".join([*kept, text[upto:]])
 
 
-def _shared(names: DataFrame, earlier: bool) -> DataFrame:
-    """Per document, its names (doc_id, name) that others have too or, with
-    ``earlier``, that a document before it has."""
-    found = names.groupBy("name").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    return (names.join(found, "name").where("doc_id > least" if earlier else "true")
-            .groupBy("doc_id").agg(F.collect_set("name").alias("repeated" if earlier else "shared")))
-
-
 def remove_repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents (doc_id, text) without the words of any ``window``
     consecutive words that a document with a smaller id has too.
@@ -200,49 +238,51 @@ def remove_repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     white space, compared as they are.  NULL texts stay NULL, without words.
     Rows of one id count as one document.  Rows without an id come neither
     before nor after others, and stay whole."""
-    @F.arrow_udf("array<long>")
-    def filed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_chunks(batches):
-            own = Texts(texts, window)
-            yield _lists(own.filed, own.owners(own.starts), len(texts))
-
-    @F.arrow_udf("array<long>")
-    def candidates(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, shared in _chunks(batches):
-            own = Texts(texts, window)
-            starts, names = own.named(_numbers(shared))
-            yield _lists(names, own.owners(starts), len(texts))
-
-    @F.arrow_udf("struct<text: binary, n_words: long, n_removed: long>")
-    def cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, shared, repeated in _chunks(batches):
-            hit = [i for i, names in enumerate(repeated) if names.is_valid]
-            own = Texts([texts[i] for i in hit], window)
-            starts, names = own.named(_numbers(shared))
-            # A name counts only in the texts that it was listed for.
-            owners, gone = own.owners(starts), np.zeros(len(own.names) + 1, np.int64)
-            ends = np.searchsorted(owners, np.arange(len(hit) + 1))
-            for nth, i in enumerate(hit):
-                part = slice(ends[nth], ends[nth + 1])
-                found = starts[part][np.isin(names[part], repeated[i].values.to_numpy().view(np.uint64))]
-                np.add.at(gone, found, 1)
-                np.add.at(gone, found + window, -1)
-            marks = np.split(np.cumsum(gone)[:-1] > 0, own.ends[:-1])
-            left, removed = [None] * len(texts), [0] * len(texts)
-            for i, mark in zip(hit, marks):
-                left[i], removed[i] = cut_words(texts[i], mark), int(mark.sum())
-            sizes = [len(text.split()) for text in texts]
-            yield pa.StructArray.from_arrays([pa.array(left, pa.binary()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64())],
-                                             names=["text", "n_words", "n_removed"])
-
-    # Both joins keep the same columns of the texts, so these move once.
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    symbols = texts.where("doc_id IS NOT NULL").select("doc_id", F.explode(filed(utf8("text"))).alias("name"))
-    marked = texts.join(_shared(symbols, earlier=False), "doc_id", "left")
-    windows = marked.select("doc_id", F.explode(candidates(utf8("text"), "shared")).alias("name"))
-    return (marked.join(_shared(windows, earlier=True), "doc_id", "left")
-            .select("doc_id", "text", cut(utf8("text"), "shared", "repeated").alias("cut"))
-            .select("doc_id", F.coalesce(F.col("cut.text").cast("string"), "text").alias("text"), "cut.n_words", "cut.n_removed"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    chunks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // CHUNK_BYTES + 1
+    parts = max(256, chunks // 64)
+
+    def filed(key: tuple, rows: pa.Table) -> pa.Table:
+        own = Chunk(rows, window)
+        return _dealt(key[0].as_py(), parts, own.holders(own.own.filed, own.own.starts)[0])
+
+    def compared(key: tuple, rows: pa.Table, met: pa.Table) -> pa.Table:
+        own = Chunk(rows, window)
+        starts, names = own.candidates(_flat(met["names"]).view(np.uint64))
+        return _dealt(key[0].as_py(), parts, *own.holders(names, starts)[:2])
+
+    def cut(rows: pa.Table, met: pa.Table) -> pa.Table:
+        chunk, earlier = Chunk(rows, window), met["earlier"]
+        own = chunk.own
+        starts, names = chunk.candidates(_flat(met.filter(pc.invert(earlier))["names"]).view(np.uint64))
+        known, least, _ = chunk.holders(names, starts)
+        repeated = np.isin(names, _flat(met.filter(earlier)["names"]).view(np.uint64))
+        repeated |= chunk.ids[own.owners(starts)] > least[np.searchsorted(known, names)]
+        gone = np.zeros(len(own.names) + 1, np.int64)
+        np.add.at(gone, starts[repeated], 1)
+        np.add.at(gone, starts[repeated] + window, -1)
+        marks = np.split(np.cumsum(gone)[:-1] > 0, own.ends[:-1])
+        removed = [int(mark.sum()) for mark in marks]
+        left = [cut_words(text, mark) if n else text for text, mark, n in zip(chunk.texts, marks, removed)]
+        return pa.table({"doc_id": rows["doc_id"], "text": pa.array(left, pa.binary()),
+                         "n_words": pa.array(own.sizes), "n_removed": pa.array(removed, pa.int64())})
+
+    def by_part(names: DataFrame) -> DataFrame:
+        return names.groupBy("part").applyInArrow(_met, "chunk long, earlier boolean, names array<long>")
+
+    # All three steps group the same columns of the texts, so these move once.
+    texts = (docs.where("doc_id IS NOT NULL")
+             .select(F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).alias("chunk"), "doc_id", F.col("text").cast("binary").alias("text"))
+             .groupBy("chunk"))
+    dealt = "chunk long, part long, names array<long>, docs array<long>"
+    shared = by_part(texts.applyInArrow(filed, dealt))
+    repeated = by_part(texts.cogroup(shared.groupBy("chunk")).applyInArrow(compared, dealt))
+    kept = (texts.cogroup(shared.union(repeated).groupBy("chunk"))
+            .applyInArrow(cut, "doc_id long, text binary, n_words long, n_removed long"))
+    whole = docs.where("doc_id IS NULL").select(
+        "doc_id", "text", F.coalesce(F.regexp_count("text", F.lit(WORD.pattern.decode())), F.lit(0)).cast("long").alias("n_words"),
+        F.lit(0).cast("long").alias("n_removed"))
+    return kept.withColumn("text", F.col("text").cast("string")).union(whole)
 
 
 def unrepeated_documents(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -55,6 +55,25 @@ def test_repeated_passages_equal_brute_force(docs):
     assert sum(r[2] > 0 for r in want) > 8
 
 
+def test_repeated_passages_do_not_depend_on_the_chunks_they_lie_in(docs, monkeypatch):
+    whole = repeated_passages.remove_repeated(docs).collect()
+    monkeypatch.setattr(repeated_passages, "CHUNK_BYTES", 3000)
+    assert sorted(map(str, repeated_passages.remove_repeated(docs).collect())) == sorted(map(str, whole))
+
+
+def test_repeated_passages_shuffle_little_more_than_the_texts(spark):
+    texts = [prose(400, 5000) for _ in range(1000)]
+    texts += [f"{prose(50, 5000)} {text}" for text in texts[:50]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def shuffled():
+        return spark.sparkContext._jsc.sc().statusStore().executorList(True).apply(0).totalShuffleWrite()
+
+    before = shuffled()
+    assert repeated_passages.remove_repeated(docs).where("n_removed >= 400").count() == 50
+    assert shuffled() - before < 2 * sum(map(len, texts))
+
+
 def test_equal_windows_share_symbols_and_names_and_others_do_not():
     inner = [prose(13, 4) for _ in range(300)]
     texts = [f"{prose(9, 4)} {text} {prose(7, 4)}".encode() for text in inner + inner]
